@@ -14,7 +14,7 @@ from collections.abc import Mapping
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from granary.session import run_token
+from granary.session import run_token, work_root
 from granary.sources import catalog
 from granary.sources.catalog import quote
 
@@ -29,10 +29,10 @@ def table_location(spark: SparkSession, name: str) -> str:
 
 
 def replace_contents(spark: SparkSession, name: str, rows: DataFrame) -> DataFrame:
-    """Make ``rows`` the table's contents: write a new version folder, then
-    switch the table to it.  ``rows`` may read the table itself."""
-    base = table_location(spark, name).split("__v")[0]
-    new_location = f"{base}__v{run_token()}"
+    """Make ``rows`` the table's contents: write a new version folder under
+    the shared work folder, then switch the table to it.  ``rows`` may read
+    the table itself; the files of earlier versions are left untouched."""
+    new_location = f"{work_root(spark)}/granary/versions/{name}-{run_token()}"
     rows.write.format("parquet").save(new_location)
     spark.sql(f"ALTER TABLE {quote(name)} SET LOCATION '{new_location}'")
     spark.catalog.refreshTable(name)

@@ -90,7 +90,10 @@ def unload(df: DataFrame, stage: str, name: str, fmt: str = "parquet",
     path = f"{stage.rstrip('/')}/{name}"
     writer = df.write.mode(mode).format(fmt)
     if fmt == "csv":
+        # Keep padding spaces (the CSV writer trims them by default).
         writer = writer.options(timestampNTZFormat=TIMESTAMP_NTZ_FORMAT,
-                                dateFormat=DATE_FORMAT)
+                                dateFormat=DATE_FORMAT, escape='"',
+                                ignoreLeadingWhiteSpace="false",
+                                ignoreTrailingWhiteSpace="false")
     writer.options(**options).save(path)
     return path
