@@ -15,7 +15,7 @@ from pyspark.sql.types import (DataType, StructField, StructType, StringType,
                                VariantType)
 
 from granary.sources import catalog
-from granary.sources.stage import DATE_FORMAT, TIMESTAMP_NTZ_FORMAT
+from granary.sources.stage import DATE_FORMAT, NULL_MARKER, TIMESTAMP_NTZ_FORMAT
 
 
 class LoadError(ValueError):
@@ -116,11 +116,12 @@ def match_by_name(df: DataFrame, target: StructType,
 
 def read_csv(spark: SparkSession, path: str, schema: StructType | None = None,
              header: bool = False, strict: bool = True, **options) -> DataFrame:
-    """Read CSV files: RFC-4180 quoting, empty unquoted field = null,
+    """Read CSV files: RFC-4180 quoting, empty unquoted field = null, quoted
+    empty field = empty string,
     microsecond timestamps.  ``strict`` fails on malformed records.
     Compressed files are decoded by their suffix (``.gz``)."""
     reader = spark.read.options(
-        header=str(header).lower(), escape='"', quote='"',
+        header=str(header).lower(), escape='"', quote='"', nullValue=NULL_MARKER,
         mode="FAILFAST" if strict else "PERMISSIVE",
         timestampNTZFormat=TIMESTAMP_NTZ_FORMAT, dateFormat=DATE_FORMAT,
     ).options(**options)

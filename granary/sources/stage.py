@@ -18,6 +18,11 @@ from pyspark.sql import functions as F
 # Microsecond text formats, so CSV round trips keep full timestamp precision.
 TIMESTAMP_NTZ_FORMAT = "yyyy-MM-dd HH:mm:ss.SSSSSS"
 DATE_FORMAT = "yyyy-MM-dd"
+# CSV readers return this marker for an empty unquoted field and "" for a
+# quoted empty one ("").  Naming it as the null value makes empty unquoted
+# fields null while quoted empty strings stay empty strings, which is how
+# the CSV writer distinguishes the two.
+NULL_MARKER = "\u0000"
 
 
 def path_key(path: str) -> str:
