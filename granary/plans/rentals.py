@@ -348,3 +348,44 @@ SELECT CASE WHEN start_date_month IS NULL THEN 'rentals_unknown.parquet'
        ELSE 'rentals_' || strftime(start_date_month, '%Y_%m') || '.parquet' END AS source_file,
        * FROM rentals
 """
+
+
+# ------------------------------------------------------------------ the bronze job
+
+def bronze_job(session: SparkSession, stage: str, namespace: str,
+               expected_rows: int | None = None) -> DataFrame:
+    """The bike-rental bronze job as a session entry point.
+
+    ``stage`` holds ``parquet/`` (yearly Parquet entries), ``csv/`` and
+    ``csv_gzip/`` (headed CSV copies).  The Parquet files' schema is
+    inferred, the table created from it and loaded by exact-case names
+    (any bad record fails the load); each CSV copy is loaded into its own
+    table.  The job fails unless the three row counts agree (and equal
+    ``expected_rows`` when given).  Returns the monthly rollup.
+    """
+    base = stage.rstrip("/")
+    table = f"{namespace}.rentals"
+    infer_create_load(session, table, f"{base}/parquet")
+    counts = {"parquet": table, "csv_gzip": f"{namespace}.rentals_csv_gzip",
+              "csv": f"{namespace}.rentals_csv"}
+    schema = session.table(table).schema
+    for label in ("csv_gzip", "csv"):
+        catalog.create_table(session, counts[label], schema)
+        load_csv_with_header(session, counts[label], prefix_glob(f"{base}/{label}"))
+    nb = {r.source: r.nb for r in format_counts(counts, session).collect()}
+    if len(set(nb.values())) != 1 or (expected_rows is not None
+                                      and nb["parquet"] != expected_rows):
+        raise RuntimeError(f"load counts disagree: {nb}, expected {expected_rows}")
+    return monthly_rollup(session.table(table))
+
+
+def rentals_bronze_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    prepare(spark)
+    work = run_dir(spark, "rentals_bronze_job")
+    rentals = catalog.read_table(spark, data_dir, "rentals")
+    stage = f"{work}/stage"
+    stage_by_year(rentals, f"{stage}/parquet")
+    stage_csv(rentals, f"{stage}/csv", "rentals.csv")
+    stage_csv(rentals, f"{stage}/csv_gzip", "rentals.csv.gz", gzip=True)
+    ns = _namespace(spark, "bronze", work)
+    return bronze_job(spark, stage, ns, expected_rows=rentals.count())
