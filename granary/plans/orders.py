@@ -67,14 +67,16 @@ def analytics_orders_view(spark: SparkSession, data_dir: str) -> DataFrame:
 def distinct_cities_from_orders(spark: SparkSession, data_dir: str) -> DataFrame:
     """Distinct truck cities of the order-line view, sorted, null last."""
     prepare(spark)
-    lines = marts.order_lines(spark, marts.register_files(spark, data_dir), members=False)
+    lines = marts.order_lines(spark, marts.register_files(spark, data_dir), members=False,
+                              columns=["primary_city"])
     return marts.distinct_cities(lines)
 
 
 def brand_monthly_sales(spark: SparkSession, data_dir: str) -> DataFrame:
     """Orders, lines and revenue per truck brand and month."""
     prepare(spark)
-    lines = marts.order_lines(spark, marts.register_files(spark, data_dir), members=False)
+    lines = marts.order_lines(spark, marts.register_files(spark, data_dir), members=False,
+                              columns=["order_id", "truck_brand_name", "order_ts", "price"])
     return (lines.groupBy("truck_brand_name",
                           F.trunc("order_ts", "month").alias("month"))
             .agg(F.countDistinct("order_id").alias("nb_orders"),
@@ -85,7 +87,9 @@ def brand_monthly_sales(spark: SparkSession, data_dir: str) -> DataFrame:
 def truck_daily_sales(spark: SparkSession, data_dir: str) -> DataFrame:
     """Orders, quantity and line revenue per truck and day."""
     prepare(spark)
-    lines = marts.order_lines(spark, marts.register_files(spark, data_dir), members=False)
+    lines = marts.order_lines(
+        spark, marts.register_files(spark, data_dir), members=False,
+        columns=["order_id", "truck_id", "order_ts", "primary_city", "quantity", "price"])
     return (lines.groupBy("truck_id", F.to_date("order_ts").alias("date"))
             .agg(F.any_value("primary_city").alias("primary_city"),
                  F.countDistinct("order_id").alias("nb_orders"),
