@@ -7,6 +7,7 @@
 
 from __future__ import annotations
 
+import decimal
 from collections.abc import Mapping
 
 from pyspark.sql import Column, DataFrame, Window
@@ -39,7 +40,7 @@ def quota_thresholds(usage: DataFrame, quota, thresholds: Mapping[int, str] = DE
     cumulative = cumulative.withColumn("before", F.col("after") - F.col("spent"))
     levels = F.array(*[F.struct(F.lit(pct).cast("int").alias("threshold_pct"),
                                 F.lit(action).alias("action"),
-                                (F.lit(quota) * F.lit(pct) / F.lit(100)).alias("amount"))
+                                F.lit(decimal.Decimal(quota) * pct / 100).alias("amount"))
                        for pct, action in sorted(thresholds.items())])
     crossed = cumulative.select(
         "resource", "day", "second", "before",

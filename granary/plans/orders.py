@@ -85,16 +85,17 @@ def brand_monthly_sales(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def truck_daily_sales(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Orders, quantity and line revenue per truck and day."""
+    """Orders, quantity and line revenue per truck and day (a truck's city
+    depends on the truck alone, so it is a grouping column)."""
     prepare(spark)
     lines = marts.order_lines(
         spark, marts.register_files(spark, data_dir), members=False,
         columns=["order_id", "truck_id", "order_ts", "primary_city", "quantity", "price"])
-    return (lines.groupBy("truck_id", F.to_date("order_ts").alias("date"))
-            .agg(F.any_value("primary_city").alias("primary_city"),
-                 F.countDistinct("order_id").alias("nb_orders"),
+    return (lines.groupBy("truck_id", F.to_date("order_ts").alias("date"), "primary_city")
+            .agg(F.countDistinct("order_id").alias("nb_orders"),
                  F.sum("quantity").alias("quantity"),
-                 F.sum("price").alias("revenue")))
+                 F.sum("price").alias("revenue"))
+            .select("truck_id", "date", "primary_city", "nb_orders", "quantity", "revenue"))
 
 
 # ------------------------------------------------------------ single-table order queries
@@ -135,13 +136,15 @@ def orders_without_member(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def orders_per_location(spark: SparkSession, data_dir: str) -> DataFrame:
     """Distinct orders per location, the float order location id matched
-    to the integer location id only when numerically equal."""
+    to the integer location id only when numerically equal.  Orders are
+    counted per location id first; names are added to the counts."""
     orders = _orders(spark, data_dir).select("order_id", "location_id")
     locations = catalog.read_table(spark, data_dir, "locations") \
         .select(F.col("location_id").alias("loc_id"), "location", "city")
-    joined = orders.join(locations, orders.location_id == locations.loc_id.cast("double"))
-    return (joined.groupBy("loc_id", "location", "city")
-            .agg(F.countDistinct("order_id").alias("nb_orders"))
+    ids = locations.select("loc_id")
+    matched = orders.join(ids, orders.location_id == ids.loc_id.cast("double"))
+    counts = matched.groupBy("loc_id").agg(F.countDistinct("order_id").alias("nb_orders"))
+    return (counts.join(locations, "loc_id")
             .select(F.col("loc_id").alias("location_id"), "location", "city", "nb_orders"))
 
 
@@ -223,11 +226,19 @@ def franchise_sales_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 def truck_customer_reach_approx(spark: SparkSession, data_dir: str,
                                 relative_error: float = 0.01) -> DataFrame:
     """Exact distinct orders and an approximate distinct member count per
-    truck (HyperLogLog++, mergeable partial sketches)."""
+    truck.
+
+    The two are computed apart and joined on the (small) per-truck results:
+    the member estimate is a HyperLogLog++ sketch merged per truck, while
+    the exact order count groups by (truck, order) first.  Computed together,
+    Spark would carry a sketch for every (truck, order) pair.
+    """
     orders = _orders(spark, data_dir)
-    return orders.groupBy("truck_id").agg(
-        F.countDistinct("order_id").alias("nb_orders"),
+    exact = (orders.select("truck_id", "order_id").distinct()
+             .groupBy("truck_id").agg(F.count(F.lit(1)).alias("nb_orders")))
+    estimate = orders.groupBy("truck_id").agg(
         F.approx_count_distinct("customer_id", relative_error).alias("approx_customers"))
+    return exact.join(estimate, "truck_id").select("truck_id", "nb_orders", "approx_customers")
 
 
 def order_total_quantiles_approx(spark: SparkSession, data_dir: str,

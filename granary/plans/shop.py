@@ -67,7 +67,9 @@ def order_payment_totals(orders: DataFrame, payments: DataFrame) -> DataFrame:
     Payments are de-duplicated and reduced to one row per order before the
     join, so an order with many payments costs one row in the shuffle.
     """
-    per_order = (payments.dropDuplicates(["id"])
+    # Copies share their id, so the distinct rows of these columns are the
+    # distinct payments (a hash aggregation, no per-row sort).
+    per_order = (payments.select("id", "orderid", "status", "amount").distinct()
                  .groupBy("orderid")
                  .agg(F.count(F.lit(1)).alias("nb_payments"),
                       F.sum(F.when(F.col("status") == "success", F.col("amount")).otherwise(0))
