@@ -25,3 +25,16 @@ def left_join_nullable(left: DataFrame, right: DataFrame, left_key: str, right_k
     ``left_anti`` join) with null left keys spread over tasks."""
     key, guard = spread_null_key(left[left_key], left[spread])
     return left.join(right, (key == right[right_key]) & guard, how)
+
+
+# Largest dimension, in rows, that is broadcast on purpose.  A few million
+# narrow rows are well within executor memory; anything larger is left to
+# Spark's own size estimate, with a shuffle join (and AQE's skew splitting)
+# beyond it.
+BROADCAST_MAX_ROWS = 2_000_000
+
+
+def broadcastable(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> bool:
+    """Whether ``df`` has at most ``max_rows`` rows: a proven bound before a
+    broadcast.  For a Parquet scan the count comes from file footers."""
+    return df.limit(max_rows + 1).count() <= max_rows
