@@ -38,3 +38,9 @@ def broadcastable(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> bool:
     """Whether ``df`` has at most ``max_rows`` rows: a proven bound before a
     broadcast.  For a Parquet scan the count comes from file footers."""
     return df.limit(max_rows + 1).count() <= max_rows
+
+
+def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
+    """``df`` marked for broadcast when its row count is proven small,
+    otherwise unchanged (Spark then plans a shuffle join)."""
+    return F.broadcast(df) if broadcastable(df, max_rows) else df

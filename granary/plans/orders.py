@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from granary.operators import marts, upkeep
-from granary.operators.joins import left_join_nullable
+from granary.operators.joins import broadcast_if_small, left_join_nullable
 from granary.session import prepare, run_dir, run_token
 from granary.sources import catalog
 
@@ -19,9 +19,18 @@ def _orders(spark: SparkSession, data_dir: str) -> DataFrame:
     return catalog.read_table(spark, data_dir, "order_header")
 
 
-def unique_orders(order_header: DataFrame) -> DataFrame:
-    """Order headers with repeated rows removed (copies share ``order_id``)."""
-    return order_header.dropDuplicates(["order_id"])
+def unique_orders(order_header: DataFrame, columns: list[str] | None = None) -> DataFrame:
+    """Order headers with repeated rows removed, keeping ``columns``.
+
+    Copies share ``order_id``, so the distinct rows of any column set that
+    includes it are the distinct orders.  Rows are hash partitioned by
+    ``order_id`` first, so the distinct needs no second shuffle and a
+    following join or aggregate on ``order_id`` reuses the partitioning.
+    """
+    cols = columns or order_header.columns
+    if "order_id" not in cols:
+        cols = ["order_id", *cols]
+    return order_header.select(*cols).repartition("order_id").distinct()
 
 
 def unique_lines(order_detail: DataFrame) -> DataFrame:
@@ -102,7 +111,7 @@ def truck_daily_sales(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def served_delay_seconds(spark: SparkSession, data_dir: str) -> DataFrame:
     """Signed whole seconds from taking to serving each order."""
-    orders = unique_orders(_orders(spark, data_dir))
+    orders = unique_orders(_orders(spark, data_dir), ["order_id", "order_ts", "served_ts"])
     served = F.try_to_timestamp(F.col("served_ts"), F.lit(SERVED_FORMAT)).cast("timestamp_ntz")
     return (orders.select("order_id", "order_ts", served.alias("served_at"))
             .withColumn("delay_seconds",
@@ -111,7 +120,7 @@ def served_delay_seconds(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def order_total_reconcile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each order's amount against the exact sum of its line prices."""
-    orders = unique_orders(_orders(spark, data_dir)).select("order_id", "order_amount")
+    orders = unique_orders(_orders(spark, data_dir), ["order_id", "order_amount"])
     lines = unique_lines(catalog.read_table(spark, data_dir, "order_detail"))
     totals = lines.groupBy("order_id").agg(F.sum("price").alias("line_total"))
     return (orders.join(totals, "order_id", "left")
@@ -127,7 +136,8 @@ def order_preview_limit(spark: SparkSession, data_dir: str, n: int = 100) -> Dat
 
 def orders_without_member(spark: SparkSession, data_dir: str) -> DataFrame:
     """Orders whose customer id is null or names no loyalty member."""
-    orders = unique_orders(_orders(spark, data_dir))
+    orders = unique_orders(_orders(spark, data_dir),
+                           ["order_id", "customer_id", "order_ts", "order_total"])
     members = catalog.read_table(spark, data_dir, "customer_loyalty").select("customer_id")
     return (left_join_nullable(orders, members.withColumnRenamed("customer_id", "member_id"),
                                "customer_id", "member_id", spread="order_id", how="left_anti")
@@ -141,7 +151,7 @@ def orders_per_location(spark: SparkSession, data_dir: str) -> DataFrame:
     orders = _orders(spark, data_dir).select("order_id", "location_id")
     locations = catalog.read_table(spark, data_dir, "locations") \
         .select(F.col("location_id").alias("loc_id"), "location", "city")
-    ids = locations.select("loc_id")
+    ids = broadcast_if_small(locations.select("loc_id"))
     matched = orders.join(ids, orders.location_id == ids.loc_id.cast("double"))
     counts = matched.groupBy("loc_id").agg(F.countDistinct("order_id").alias("nb_orders"))
     return (counts.join(locations, "loc_id")
@@ -206,11 +216,11 @@ def franchise_sales_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     Orders are reduced per (franchise, truck) first, so the distinct truck
     count needs no expansion of the rows and a busy truck adds one row.
     """
-    orders = unique_orders(_orders(spark, data_dir)).select("order_id", "truck_id",
-                                                            "order_total")
-    trucks = catalog.read_table(spark, data_dir, "truck").select("truck_id", "franchise_id")
-    franchises = catalog.read_table(spark, data_dir, "franchise") \
-        .select("franchise_id", "first_name", "last_name")
+    orders = unique_orders(_orders(spark, data_dir), ["order_id", "truck_id", "order_total"])
+    trucks = broadcast_if_small(
+        catalog.read_table(spark, data_dir, "truck").select("truck_id", "franchise_id"))
+    franchises = broadcast_if_small(catalog.read_table(spark, data_dir, "franchise")
+                                    .select("franchise_id", "first_name", "last_name"))
     per_truck = (orders.join(trucks, "truck_id")
                  .groupBy("franchise_id", "truck_id")
                  .agg(F.count(F.lit(1)).alias("orders"), F.sum("order_total").alias("sales")))
@@ -245,7 +255,8 @@ def order_total_quantiles_approx(spark: SparkSession, data_dir: str,
                                  accuracy: int = 10000) -> DataFrame:
     """Approximate median and 90th percentile order total per truck
     (mergeable quantile summaries; rank error at most n / accuracy)."""
-    orders = unique_orders(_orders(spark, data_dir)).where(F.col("order_total").isNotNull())
+    orders = unique_orders(_orders(spark, data_dir), ["order_id", "truck_id", "order_total"]) \
+        .where(F.col("order_total").isNotNull())
     return orders.groupBy("truck_id").agg(
         F.count(F.lit(1)).alias("n"),
         F.percentile_approx("order_total", 0.5, accuracy).alias("p50"),
