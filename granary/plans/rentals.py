@@ -9,6 +9,8 @@ incrementally file by file.  The timed query is the monthly rollup.
 
 from __future__ import annotations
 
+import datetime
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import (DateType, DecimalType, DoubleType, LongType,
@@ -67,14 +69,20 @@ def stage_by_year(rentals: DataFrame, stage: str, name: str = "rentals_{year}.pa
     """Unload rentals as one stage entry per year of ``start_date``.
 
     The list of years (a handful of values) is the only thing collected.
-    Rows with a null start_date go to ``rentals_unknown``.
+    Each year is selected by a date range, which Parquet row-group
+    statistics can skip on; rows with a null start_date go to
+    ``rentals_unknown``.
     """
     years = [r.y for r in rentals.select(F.year("start_date").alias("y"))
              .distinct().collect()]
     written = []
     for y in sorted(years, key=lambda v: (v is None, v)):
-        label = "unknown" if y is None else str(y)
-        part = rentals.where(F.year("start_date").eqNullSafe(F.lit(y)))
+        if y is None:
+            label, part = "unknown", rentals.where(F.col("start_date").isNull())
+        else:
+            label = str(y)
+            part = rentals.where((F.col("start_date") >= F.lit(datetime.date(y, 1, 1)))
+                                 & (F.col("start_date") < F.lit(datetime.date(y + 1, 1, 1))))
         written.append(unload(part, stage, name.format(year=label), fmt, **options))
     return written
 
