@@ -14,7 +14,6 @@ from collections.abc import Mapping
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from granary.session import run_token, work_root
 from granary.sources import catalog
 from granary.sources.catalog import quote
 
@@ -29,10 +28,10 @@ def table_location(spark: SparkSession, name: str) -> str:
 
 
 def replace_contents(spark: SparkSession, name: str, rows: DataFrame) -> DataFrame:
-    """Make ``rows`` the table's contents: write a new version folder under
-    the shared work folder, then switch the table to it.  ``rows`` may read
-    the table itself; the files of earlier versions are left untouched."""
-    new_location = f"{work_root(spark)}/granary/versions/{name}-{run_token()}"
+    """Make ``rows`` the table's contents: write a new version folder next
+    to the table's, then switch the table to it.  ``rows`` may read the
+    table itself; the files of earlier versions are left untouched."""
+    new_location = catalog.new_location(spark, name)
     rows.write.format("parquet").save(new_location)
     spark.sql(f"ALTER TABLE {quote(name)} SET LOCATION '{new_location}'")
     spark.catalog.refreshTable(name)
@@ -77,9 +76,7 @@ def copy_table(spark: SparkSession, source: str, target: str,
         rows.write.format("parquet").save(location)
         spark.read.parquet(location).createOrReplaceTempView(target)
         return spark.table(target)
-    spark.sql(f"DROP TABLE IF EXISTS {quote(target)}")
-    rows.write.format("parquet").saveAsTable(target)
-    return spark.table(target)
+    return catalog.save_table(rows, target)
 
 
 def copy_namespace(spark: SparkSession, source_ns: str, target_ns: str,
@@ -165,11 +162,9 @@ def create_materialized(spark: SparkSession, name: str, source: str,
                         distinct: bool = False) -> DataFrame:
     """``CREATE MATERIALIZED VIEW name AS SELECT [DISTINCT] cols FROM source [WHERE p]``."""
     rows = spark.table(source).withColumn(FILE_COLUMN, F.col("_metadata.file_path"))
-    spark.sql(f"DROP TABLE IF EXISTS {quote(name)}")
-    _define(rows, columns, where, distinct).write.format("parquet").saveAsTable(name)
-    spark.sql(f"DROP TABLE IF EXISTS {quote(_log_name(name))}")
-    (rows.select(F.col(FILE_COLUMN).alias("file")).distinct()
-     .write.format("parquet").saveAsTable(_log_name(name)))
+    catalog.save_table(_define(rows, columns, where, distinct), name)
+    catalog.save_table(rows.select(F.col(FILE_COLUMN).alias("file")).distinct(),
+                       _log_name(name))
     return materialized(spark, name)
 
 

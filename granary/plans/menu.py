@@ -288,8 +288,7 @@ def append_brand_items(session: SparkSession, brand: str, target: str,
     rows = (session.table(menu)
             .filter(F.col("truck_brand_name") == F.lit(brand))
             .select("menu_item_id", "menu_item_name", "item_category", "sale_price_usd"))
-    rows.write.mode("append").format("parquet").saveAsTable(target)
-    return session.table(target)
+    return catalog.save_table(rows, target, mode="append")
 
 
 def menu_brand_items_append(spark: SparkSession, data_dir: str) -> DataFrame:

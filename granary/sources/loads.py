@@ -154,11 +154,10 @@ def parse_variants(df: DataFrame, target: StructType) -> DataFrame:
 
 # ---------------------------------------------------------------- loads
 
-def copy_into(spark: SparkSession, table: str, rows: DataFrame,
-              overwrite: bool = False) -> int:
-    """Append (or replace) ``rows`` into ``table`` in one write job and
-    return the table's row count afterwards."""
-    rows.write.insertInto(table, overwrite=overwrite)
+def copy_into(spark: SparkSession, table: str, rows: DataFrame) -> int:
+    """Append ``rows`` into ``table`` in one write job and return the
+    table's row count afterwards."""
+    rows.write.insertInto(table)
     return spark.table(table).count()
 
 
