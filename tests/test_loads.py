@@ -19,8 +19,8 @@ from granary.sources.stage import list_stage, prefix_glob, unload
 
 ODD_SCHEMA = ("id bigint, name string, note string, amount decimal(38,4), "
               "ratio double, at timestamp_ntz, day date")
-# Odd rows: quotes, commas, JSON text, padding, empty text versus null,
-# microseconds, a null in every column.
+# Odd rows, made up for the test: quotes, commas, JSON text, padding, empty
+# text versus null, microseconds, a null in every column.
 ODD_ROWS = [
     (1, 'say "hi", then go', '{"a": [1, 2]}', decimal.Decimal("12.3456"), 1.5,
      datetime.datetime(2024, 1, 1, 0, 0, 0, 123456), datetime.date(2024, 1, 1)),

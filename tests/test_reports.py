@@ -28,6 +28,7 @@ def _brute_force(rows, quota, levels):
 
 
 def test_quota_thresholds_match_brute_force(spark):
+    # Usage rows are made up for the test.
     rng = random.Random(7)
     start = datetime.datetime(2024, 1, 1)
     rows = []

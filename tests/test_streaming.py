@@ -20,6 +20,7 @@ def _pipe(spark, scratch):
 
 
 def test_pipe_pause_resume_and_restart(spark, scratch):
+    # Made-up menu records, with a comma, a quote, a null and an empty name.
     wave1 = [("taco, spicy", 1), ("taco, spicy", 1), ('say "hi"', None)]
     wave2 = [("soup", 2)]
     wave3 = [("", 3)]
