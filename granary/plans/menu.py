@@ -327,3 +327,43 @@ def menu_price_increase(spark: SparkSession, data_dir: str, calls: int = 2) -> D
 MENU_PRICE_INCREASE_SQL = """
 SELECT * REPLACE (CAST(sale_price_usd + 2 AS DECIMAL(38,4)) AS sale_price_usd) FROM menu
 """
+
+
+def menu_health_flag_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Items per brand, and how many the health data flags healthy,
+    gluten-free, dairy-free and nut-free (first metrics entry; a missing or
+    mis-shaped entry counts as not flagged)."""
+    menu = health_value(_menu(spark, data_dir))
+
+    def flagged(name: str):
+        value = variant.get(F.col("health"), f"$.menu_item_health_metrics[0].{name}", "string")
+        return F.count(F.when(value == "Y", True))
+
+    return menu.groupBy("truck_brand_name").agg(
+        F.count(F.lit(1)).alias("nb_items"),
+        flagged("is_healthy_flag").alias("nb_healthy"),
+        flagged("is_gluten_free_flag").alias("nb_gluten_free"),
+        flagged("is_dairy_free_flag").alias("nb_dairy_free"),
+        flagged("is_nut_free_flag").alias("nb_nut_free"))
+
+
+MENU_HEALTH_FLAG_COUNTS_SQL = """
+WITH parsed AS (
+  SELECT truck_brand_name,
+         CASE WHEN json_valid(menu_item_health_metrics_obj)
+              THEN CAST(menu_item_health_metrics_obj AS JSON) END AS j
+  FROM menu),
+first_entry AS (
+  SELECT truck_brand_name,
+         CASE WHEN json_type(j, '$.menu_item_health_metrics') = 'ARRAY'
+              THEN json_extract(j, '$.menu_item_health_metrics[0]') END AS e
+  FROM parsed)
+SELECT truck_brand_name, count(*) AS nb_items,
+       count(*) FILTER (WHERE json_extract_string(e, '$.is_healthy_flag') = 'Y') AS nb_healthy,
+       count(*) FILTER (WHERE json_extract_string(e, '$.is_gluten_free_flag') = 'Y')
+         AS nb_gluten_free,
+       count(*) FILTER (WHERE json_extract_string(e, '$.is_dairy_free_flag') = 'Y')
+         AS nb_dairy_free,
+       count(*) FILTER (WHERE json_extract_string(e, '$.is_nut_free_flag') = 'Y') AS nb_nut_free
+FROM first_entry GROUP BY ALL
+"""

@@ -418,3 +418,20 @@ UNION ALL SELECT 'truck', count(*) FROM truck
 """
 
 ORDER_PREVIEW_LIMIT_SQL = None  # which rows appear is not fixed
+
+
+def order_channel_daily_mix(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Orders and sales per day and order channel (a null channel is its own
+    group); repeated order rows count once."""
+    orders = unique_orders(_orders(spark, data_dir),
+                           ["order_id", "order_ts", "order_channel", "order_total"])
+    return (orders.groupBy(F.to_date("order_ts").alias("date"), "order_channel")
+            .agg(F.count(F.lit(1)).alias("nb_orders"), F.sum("order_total").alias("sales")))
+
+
+ORDER_CHANNEL_DAILY_MIX_SQL = """
+SELECT CAST(order_ts AS DATE) AS date, order_channel, count(*) AS nb_orders,
+       sum(order_total) AS sales
+FROM (SELECT DISTINCT order_id, order_ts, order_channel, order_total FROM order_header)
+GROUP BY ALL
+"""

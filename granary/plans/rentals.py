@@ -397,3 +397,27 @@ def rentals_bronze_job(spark: SparkSession, data_dir: str) -> DataFrame:
     stage_csv(rentals, f"{stage}/csv_gzip", "rentals.csv.gz", gzip=True)
     ns = _namespace(spark, "bronze", work)
     return bronze_job(spark, stage, ns, expected_rows=rentals.count())
+
+
+# ------------------------------------------------------------------ station report
+
+def station_monthly_starts(rentals_df: DataFrame) -> DataFrame:
+    """Rides starting at each station per month: rides, member rides and
+    total minutes.  One station starts a large share of rides; the grouping
+    is combined map-side, so it costs no more than any other station."""
+    return (rentals_df.groupBy("start_date_month", "start_station_year_code")
+            .agg(F.count(F.lit(1)).alias("nb"),
+                 F.count(F.when(F.col("is_member") == 1, True)).alias("nb_member"),
+                 F.sum("duration_min").alias("total_minutes")))
+
+
+def rentals_station_monthly_starts(spark: SparkSession, data_dir: str) -> DataFrame:
+    prepare(spark)
+    return station_monthly_starts(catalog.read_table(spark, data_dir, "rentals"))
+
+
+STATION_MONTHLY_STARTS_SQL = """
+SELECT start_date_month, start_station_year_code, count(*) AS nb,
+       count(*) FILTER (WHERE is_member = 1) AS nb_member, sum(duration_min) AS total_minutes
+FROM rentals GROUP BY ALL
+"""

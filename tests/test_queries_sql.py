@@ -63,6 +63,9 @@ CASES = [
     (pos.pos_raw_csv_load, pos.POS_RAW_CSV_LOAD_SQL),
     (pos.pos_warehouse_job, orders.DISTINCT_CITIES_SQL),
     (pos.order_header_strict_load, pos.ORDER_HEADER_STRICT_LOAD_SQL),
+    (rentals.rentals_station_monthly_starts, rentals.STATION_MONTHLY_STARTS_SQL),
+    (orders.order_channel_daily_mix, orders.ORDER_CHANNEL_DAILY_MIX_SQL),
+    (menu.menu_health_flag_counts, menu.MENU_HEALTH_FLAG_COUNTS_SQL),
 ]
 
 
