@@ -17,22 +17,33 @@ from pyspark.sql.types import DecimalType
 WHOLE = DecimalType(38, 0)
 
 
+def _fit_5_2(value: str) -> str:
+    """SQL casting ``value`` to DECIMAL(5,2), failing (whatever the session's
+    ANSI setting) when the rounded value does not fit."""
+    rounded = f"round({value}, 2)"
+    return (f"CASE WHEN abs({rounded}) >= 1000 "
+            f"THEN CAST(raise_error(concat('value does not fit DECIMAL(5,2): ', "
+            f"CAST({rounded} AS STRING))) AS DECIMAL(5,2)) "
+            f"ELSE CAST({rounded} AS DECIMAL(5,2)) END")
+
+
 def register_price_functions(spark: SparkSession, menu: str = "menu") -> None:
     """``max_menu_price()``, ``min_menu_price()`` and
     ``max_menu_price_converted(rate)``, all reading ``menu`` and returning
-    DECIMAL(5,2), rounded half away from zero; 1000 or more does not fit."""
+    DECIMAL(5,2), rounded half away from zero; 1000 or more does not fit
+    and fails the query."""
     spark.sql(f"""CREATE OR REPLACE TEMPORARY FUNCTION max_menu_price()
         RETURNS DECIMAL(5,2)
-        RETURN SELECT CAST(max(sale_price_usd) AS DECIMAL(5,2)) FROM {menu}""")
+        RETURN SELECT {_fit_5_2("max(sale_price_usd)")} FROM {menu}""")
     spark.sql(f"""CREATE OR REPLACE TEMPORARY FUNCTION min_menu_price()
         RETURNS DECIMAL(5,2)
-        RETURN SELECT CAST(min(sale_price_usd) AS DECIMAL(5,2)) FROM {menu}""")
+        RETURN SELECT {_fit_5_2("min(sale_price_usd)")} FROM {menu}""")
     # The rate keeps its fraction; the product is exact before the final rounding.
+    product = (f"rate * (SELECT CAST(max(sale_price_usd) AS DECIMAL(20,4)) FROM {menu})")
     spark.sql(f"""CREATE OR REPLACE TEMPORARY FUNCTION max_menu_price_converted(
             rate DECIMAL(16,6))
         RETURNS DECIMAL(5,2)
-        RETURN CAST(rate * (SELECT CAST(max(sale_price_usd) AS DECIMAL(20,4)) FROM {menu})
-                    AS DECIMAL(5,2))""")
+        RETURN {_fit_5_2(product)}""")
 
 
 def register_price_table_functions(spark: SparkSession, menu: str = "menu") -> None:

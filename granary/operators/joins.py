@@ -40,6 +40,19 @@ def broadcastable(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> bool:
     return df.limit(max_rows + 1).count() <= max_rows
 
 
+def small_ones(frames: dict, max_rows: int = BROADCAST_MAX_ROWS) -> frozenset:
+    """The names of the DataFrames with at most ``max_rows`` rows, checked
+    in one Spark job (each side reads at most ``max_rows + 1`` rows)."""
+    counts = None
+    for name, df in frames.items():
+        part = (df.limit(max_rows + 1).agg(F.count(F.lit(1)).alias("n"))
+                .select(F.lit(name).alias("name"), "n"))
+        counts = part if counts is None else counts.unionByName(part)
+    if counts is None:
+        return frozenset()
+    return frozenset(r.name for r in counts.collect() if r.n <= max_rows)
+
+
 def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
     """``df`` marked for broadcast when its row count is proven small,
     otherwise unchanged (Spark then plans a shuffle join)."""

@@ -94,3 +94,16 @@ def test_prompt_and_messages(spark):
     assert got == ["Tell me why this food is tasty: Taco", None]
     opts = spark.range(1).select(text.empty_options().alias("o")).first().o
     assert opts == {}
+
+
+def test_price_overflow_fails_without_ansi_mode(spark):
+    spark.createDataFrame([(D("999.995"),)], "sale_price_usd decimal(38,4)") \
+        .createOrReplaceTempView("price_probe_lax")
+    scalar.register_price_functions(spark, "price_probe_lax")
+    old = spark.conf.get("spark.sql.ansi.enabled")
+    spark.conf.set("spark.sql.ansi.enabled", "false")
+    try:
+        with pytest.raises(Exception):
+            spark.sql("SELECT max_menu_price() AS hi").collect()
+    finally:
+        spark.conf.set("spark.sql.ansi.enabled", old)
