@@ -47,16 +47,22 @@ def _scratch_namespace(spark: SparkSession, job: str) -> str:
 
 # ------------------------------------------------------------ order-line marts
 
+def _line_tables(spark: SparkSession, data_dir: str) -> dict[str, str]:
+    """Temporary views over the tables the order-line view reads."""
+    return marts.register_files(spark, data_dir, marts.ORDER_LINE_TABLES)
+
+
 def harmonized_orders_view(spark: SparkSession, data_dir: str) -> DataFrame:
     """The wide order-line view, one row per matched sale line."""
     prepare(spark)
-    return marts.order_lines(spark, marts.register_files(spark, data_dir))
+    return marts.order_lines(spark, _line_tables(spark, data_dir))
 
 
 def customer_loyalty_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Total sales and visited locations per member with orders."""
     prepare(spark)
-    return marts.loyalty_metrics(spark, marts.register_files(spark, data_dir))
+    return marts.loyalty_metrics(
+        spark, marts.register_files(spark, data_dir, ("order_header", "customer_loyalty")))
 
 
 def analytics_orders_view(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -76,15 +82,13 @@ def analytics_orders_view(spark: SparkSession, data_dir: str) -> DataFrame:
 def distinct_cities_from_orders(spark: SparkSession, data_dir: str) -> DataFrame:
     """Distinct truck cities of the order-line view, sorted, null last."""
     prepare(spark)
-    lines = marts.order_lines(spark, marts.register_files(spark, data_dir), members=False,
-                              columns=["primary_city"])
-    return marts.distinct_cities(lines)
+    return marts.cities_with_sales(spark, _line_tables(spark, data_dir))
 
 
 def brand_monthly_sales(spark: SparkSession, data_dir: str) -> DataFrame:
     """Orders, lines and revenue per truck brand and month."""
     prepare(spark)
-    lines = marts.order_lines(spark, marts.register_files(spark, data_dir), members=False,
+    lines = marts.order_lines(spark, _line_tables(spark, data_dir), members=False,
                               columns=["order_id", "truck_brand_name", "order_ts", "price"])
     return (lines.groupBy("truck_brand_name",
                           F.trunc("order_ts", "month").alias("month"))
@@ -98,7 +102,7 @@ def truck_daily_sales(spark: SparkSession, data_dir: str) -> DataFrame:
     depends on the truck alone, so it is a grouping column)."""
     prepare(spark)
     lines = marts.order_lines(
-        spark, marts.register_files(spark, data_dir), members=False,
+        spark, _line_tables(spark, data_dir), members=False,
         columns=["order_id", "truck_id", "order_ts", "primary_city", "quantity", "price"])
     return (lines.groupBy("truck_id", F.to_date("order_ts").alias("date"), "primary_city")
             .agg(F.countDistinct("order_id").alias("nb_orders"),
