@@ -12,8 +12,8 @@ from granary.streaming.pipes import Pipe
 SCHEMA = "food string, taste bigint"
 
 
-def _pipe(spark, scratch):
-    ns = catalog.create_namespace(spark, f"p_{run_token()}", f"{scratch}/p.db")
+def _pipe(spark, scratch, ns=None):
+    ns = ns or catalog.create_namespace(spark, f"p_{run_token()}", f"{scratch}/p.db")
     schema = spark.createDataFrame([], SCHEMA).schema
     return Pipe(spark, f"pipe_{run_token()}", f"{ns}.target", f"{scratch}/stage", schema,
                 f"{scratch}/checkpoint")
@@ -39,3 +39,14 @@ def test_pipe_pause_resume_and_restart(spark, scratch):
     # Restarting from the saved progress loads nothing twice.
     pipe.start(available_now=True).catch_up().pause()
     assert pipe.rows().count() == len(wave1 + wave2 + wave3)
+
+
+def test_pipe_recreated_over_its_checkpoint_resumes(spark, scratch):
+    first = _pipe(spark, scratch)
+    unload(spark.createDataFrame([("a", 1), ("b", 2)], SCHEMA), f"{scratch}/stage", "w1.csv", "csv")
+    first.start(available_now=True).catch_up().pause()
+    unload(spark.createDataFrame([("c", 3)], SCHEMA), f"{scratch}/stage", "w2.csv", "csv")
+    # A new namespace stands for a new session whose catalog forgot the pipe.
+    second = _pipe(spark, scratch)
+    second.start(available_now=True).catch_up().pause()
+    assert sorted(tuple(r) for r in second.rows().collect()) == [("a", 1), ("b", 2), ("c", 3)]
