@@ -89,3 +89,12 @@ def effective_grants(grants: DataFrame, roles: DataFrame | None = None,
             return closure
         size = new_size
     raise RuntimeError("role grants did not reach a fixed point")
+
+
+def effective_privileges(closure: DataFrame, privileges: DataFrame, role: str = "role") -> DataFrame:
+    """Each role's privileges, its own and those of every role it inherits:
+    the grant closure joined to a table of privileges granted to roles
+    (``SHOW GRANTS`` with inheritance).  Repeated rows count once."""
+    granted = privileges.withColumnRenamed(role, "inherited_role")
+    return (closure.join(granted, "inherited_role")
+            .drop("inherited_role").distinct())

@@ -198,6 +198,28 @@ def load_csv_columns(spark: SparkSession, table: str, path: str,
     return spark.table(table)
 
 
+def insert_values(spark: SparkSession, name: str, rows: list[tuple]) -> DataFrame:
+    """``INSERT INTO t VALUES (...)``: literal rows coerced to the table's
+    declared types (text such as '2024-01-01' becomes a date; JSON text
+    becomes a semi-structured value).  A value that cannot be coerced fails
+    the insert and the table is left as it was."""
+    target = spark.table(name).schema
+    text = StructType([StructField(f.name, StringType(), True) for f in target.fields])
+    as_text = [tuple(None if v is None else str(v) for v in row) for row in rows]
+    literal = spark.createDataFrame(as_text, text)
+    cols = []
+    for f in target.fields:
+        c = F.col(catalog.quote(f.name))
+        if isinstance(f.dataType, VariantType):
+            cols.append(F.parse_json(c).alias(f.name))
+        elif isinstance(f.dataType, StringType):
+            cols.append(c.alias(f.name))
+        else:
+            cols.append(checked_cast(c, f.dataType, f.name).alias(f.name))
+    literal.select(*cols).write.insertInto(name)
+    return spark.table(name)
+
+
 def strict_csv_load(spark: SparkSession, table: str, path: str) -> tuple[bool, int]:
     """Load headerless CSV all-or-nothing into a declared table.
 

@@ -199,3 +199,18 @@ def test_prefix_selects_entries_by_name_start(spark, scratch):
 def test_order_header_strict_load_reports_failure(spark, small_dir):
     row = pos.order_header_strict_load(spark, small_dir).first()
     assert row.failed is True and row.loaded == 0
+
+
+def test_insert_values_coerces_literals(spark, scratch):
+    ns = _namespace(spark, scratch)
+    table = catalog.create_table_ddl(
+        spark, f"{ns}.test_table",
+        "test_number DECIMAL(38,0), test_varchar STRING, test_boolean BOOLEAN, "
+        "test_date DATE, test_variant VARIANT, test_geography STRING")
+    loads.insert_values(spark, table, [(28, "ha!", True, "2024-01-01", None, None)])
+    row = spark.table(table).first()
+    assert (row.test_number, row.test_varchar, row.test_boolean, row.test_date) == \
+        (decimal.Decimal(28), "ha!", True, datetime.date(2024, 1, 1))
+    with pytest.raises(Exception):
+        loads.insert_values(spark, table, [(1, "x", True, "not a date", None, None)])
+    assert spark.table(table).count() == 1

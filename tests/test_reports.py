@@ -62,3 +62,20 @@ def test_effective_grants_chain_diamond_cycle(spark):
     expected |= {(1, 2), (1, 3), (1, 4), (2, 3), (4, 3)}
     expected |= {(a, b) for a in (5, 6, 7) for b in (5, 6, 7)}
     assert got == expected
+
+
+def test_effective_privileges_follow_inheritance(spark):
+    from granary.operators.reports import effective_privileges
+    # Roles and privileges made up for the test.
+    grants = spark.createDataFrame([("admin", "loader"), ("admin", "transformer"),
+                                    ("transformer", "reader")], "grantee string, granted string")
+    closure = effective_grants(grants)
+    privileges = spark.createDataFrame(
+        [("reader", "usage", "reading_wh"), ("loader", "ownership", "bronze"),
+         ("transformer", "ownership", "silver"), ("reader", "usage", "reading_wh")],
+        "role string, privilege string, object string")
+    got = sorted(tuple(r) for r in effective_privileges(closure, privileges).collect())
+    assert got == [("admin", "ownership", "bronze"), ("admin", "ownership", "silver"),
+                   ("admin", "usage", "reading_wh"), ("loader", "ownership", "bronze"),
+                   ("reader", "usage", "reading_wh"), ("transformer", "ownership", "silver"),
+                   ("transformer", "usage", "reading_wh")]
