@@ -105,35 +105,52 @@ def trim(history: DataFrame, horizon) -> DataFrame:
 
 
 # ------------------------------------------------------------ stored histories
+#
+# A stored history ``name`` is a view over two tables: ``name__closed``
+# holds versions that have ended and only ever grows (and is trimmed by
+# retention); ``name__current`` holds the open versions and is rewritten at
+# each snapshot.  A snapshot therefore costs a join and a rewrite of the
+# size of one snapshot, however long the history grows.
 
-def write_history(spark: SparkSession, name: str, history: DataFrame) -> DataFrame:
-    """Store a history as a table (new contents replace the old)."""
-    if spark.catalog.tableExists(name):
-        return upkeep.replace_contents(spark, name, history)
-    return catalog.save_table(history, name)
+def _parts(name: str) -> tuple[str, str]:
+    return f"{name}__closed", f"{name}__current"
 
 
 def record_snapshot(spark: SparkSession, name: str, snapshot: DataFrame, at,
                     keys: list[str]) -> DataFrame:
     """Add a snapshot taken at ``at`` to the stored history ``name``
-    (creating it on the first snapshot)."""
-    if not spark.catalog.tableExists(name):
-        return catalog.save_table(start_history(snapshot, at), name)
-    return write_history(spark, name, apply_snapshot(spark.table(name), snapshot, at, keys))
+    (creating it on the first snapshot).  Retrying a snapshot after a
+    failure does not repeat closed versions."""
+    closed, current = _parts(name)
+    if not spark.catalog.tableExists(current):
+        first = start_history(snapshot, at)
+        catalog.create_table(spark, closed, first.schema, replace=False)
+        catalog.save_table(first, current)
+        spark.sql(f"CREATE OR REPLACE VIEW {quote(name)} AS "
+                  f"SELECT * FROM {quote(closed)} UNION ALL SELECT * FROM {quote(current)}")
+        return spark.table(name)
+    versions = apply_snapshot(spark.table(current), snapshot, at, keys)
+    ended = versions.where(F.col(VALID_TO).isNotNull())
+    already = spark.table(closed).where(F.col(VALID_TO) == _ts(at)).select(*keys, VALID_FROM)
+    ended.join(already, [*keys, VALID_FROM], "left_anti").select(*versions.columns) \
+        .write.insertInto(closed)
+    upkeep.replace_contents(spark, current, versions.where(F.col(VALID_TO).isNull()))
+    return spark.table(name)
 
 
 def retain(spark: SparkSession, name: str, now: datetime.datetime, days: int) -> DataFrame:
     """Keep ``days`` days of closed versions (``DATA_RETENTION_TIME_IN_DAYS``)
     and remember the horizon, so older reads are refused."""
+    closed, _ = _parts(name)
     horizon = now - datetime.timedelta(days=days)
-    kept = write_history(spark, name, trim(spark.table(name), horizon))
-    spark.sql(f"ALTER TABLE {quote(name)} SET TBLPROPERTIES "
+    upkeep.replace_contents(spark, closed, trim(spark.table(closed), horizon))
+    spark.sql(f"ALTER TABLE {quote(closed)} SET TBLPROPERTIES "
               f"('{HORIZON_PROPERTY}' = '{horizon.isoformat(sep=' ')}')")
-    return kept
+    return spark.table(name)
 
 
 def horizon_of(spark: SparkSession, name: str) -> datetime.datetime | None:
-    rows = spark.sql(f"SHOW TBLPROPERTIES {quote(name)}").collect()
+    rows = spark.sql(f"SHOW TBLPROPERTIES {quote(_parts(name)[0])}").collect()
     for r in rows:
         if r.key == HORIZON_PROPERTY:
             return datetime.datetime.fromisoformat(r.value)

@@ -1,10 +1,12 @@
 """Incremental file loads: ingest only the stage files not loaded before.
 
-The target table itself records which files it holds (a ``source_file``
-column written in the same job as the rows), so a crash between runs can
-never leave the file list and the data out of step: a file is either fully
-in the table or absent, and the next run picks it up.  Files are treated as
-immutable.
+The target table records each row's source file (a ``source_file`` column
+written in the same job as the rows), so a file is either fully in the table
+or absent.  A small ledger table, ``<table>__files``, lists the files known
+to be loaded, so a run does not scan the target: only files missing from the
+ledger are looked up in the target, with a filter Parquet statistics can
+use, which also repairs the ledger after a crash between the row write and
+the ledger write.  Files are treated as immutable.
 """
 
 from __future__ import annotations
@@ -15,6 +17,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from granary.sources import catalog
 from granary.sources.stage import entry_name, list_entries
 
 
@@ -25,24 +28,42 @@ class RunReport:
     total: int
 
 
+def ledger_name(table: str) -> str:
+    return f"{table}__files"
+
+
+def _ledger(spark: SparkSession, table: str) -> str:
+    name = ledger_name(table)
+    if not spark.catalog.tableExists(name):
+        catalog.create_table_ddl(spark, name, "file STRING", replace=False)
+    return name
+
+
 def load_new_files(spark: SparkSession, table: str, stage: str,
                    read: Callable[[list[str]], DataFrame], prefix: str = "",
                    file_column: str = "source_file") -> RunReport:
-    """Append the rows of stage entries not yet named in ``table.file_column``.
+    """Append the rows of stage entries not loaded into ``table`` before.
 
     ``read`` turns a list of paths into a DataFrame whose columns follow the
-    table's, without the file column, which is added here.  Only the list of
-    entry names (file metadata, not data) reaches the driver.
+    table's, without the file column, which is added here.  Only entry
+    names (file metadata, not data) reach the driver.
     """
-    entries = list_entries(spark, stage, prefix).select("entry")
-    done = spark.table(table).select(F.col(file_column).alias("entry")).distinct()
-    new = entries.join(done, "entry", "left_anti")
-    names = sorted(r.entry for r in new.collect())
-    total = entries.count()
-    if names:
+    ledger = _ledger(spark, table)
+    present = {r.entry for r in list_entries(spark, stage, prefix).select("entry").collect()}
+    known = {r.file for r in spark.table(ledger).select("file").distinct().collect()}
+    candidates = sorted(present - known)
+    if candidates:
+        found = {r[0] for r in spark.table(table).where(F.col(file_column).isin(candidates))
+                 .select(file_column).distinct().collect()}
+        if found:
+            catalog.insert_into(spark.createDataFrame([(f,) for f in sorted(found)], "file string"),
+                                ledger)
+        candidates = [c for c in candidates if c not in found]
+    if candidates:
         base = stage.rstrip("/")
-        rows = read([f"{base}/{n}" for n in names])
-        target_cols = [c for c in spark.table(table).columns]
-        tagged = rows.withColumn(file_column, entry_name(stage))
-        tagged.select(*target_cols).write.insertInto(table)
-    return RunReport(loaded=len(names), total=total)
+        rows = read([f"{base}/{n}" for n in candidates])
+        target_cols = spark.table(table).columns
+        rows.withColumn(file_column, entry_name(stage)).select(*target_cols).write.insertInto(table)
+        catalog.insert_into(spark.createDataFrame([(c,) for c in candidates], "file string"),
+                            ledger)
+    return RunReport(loaded=len(candidates), total=len(present))

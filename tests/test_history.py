@@ -97,3 +97,17 @@ def test_retention_trims_and_refuses_old_reads(spark, scratch):
 def test_instant_with_offset_is_utc(spark):
     got = spark.range(1).select(history.instant("2024-01-01 16:59:59 -0700").alias("t")).first().t
     assert got == datetime.datetime(2024, 1, 1, 23, 59, 59)
+
+
+def test_retried_snapshot_does_not_repeat_closed_versions(spark, scratch):
+    ns = catalog.create_namespace(spark, f"h_{run_token()}", f"{scratch}/h2.db")
+    name = f"{ns}.hist"
+    s1 = spark.createDataFrame([(1, "a", 1), (2, "b", 2)], SCHEMA)
+    s2 = spark.createDataFrame([(1, "z", 1)], SCHEMA)
+    history.record_snapshot(spark, name, s1, T[0], ["k"])
+    # A first attempt at S2 appended its closed versions, then stopped.
+    versions = history.apply_snapshot(spark.table(f"{name}__current"), s2, T[1], ["k"])
+    versions.where("valid_to IS NOT NULL").write.insertInto(f"{name}__closed")
+    history.record_snapshot(spark, name, s2, T[1], ["k"])
+    rows = sorted((r.k, r.a, r.valid_from, r.valid_to) for r in spark.table(name).collect())
+    assert rows == [(1, "a", T[0], T[1]), (1, "z", T[1], None), (2, "b", T[0], T[1])]

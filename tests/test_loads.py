@@ -214,3 +214,16 @@ def test_insert_values_coerces_literals(spark, scratch):
     with pytest.raises(Exception):
         loads.insert_values(spark, table, [(1, "x", True, "not a date", None, None)])
     assert spark.table(table).count() == 1
+
+
+def test_incremental_load_repairs_ledger_after_a_crash(spark, scratch):
+    ns = _namespace(spark, scratch)
+    stage = f"{scratch}/inc2"
+    table = catalog.create_table_ddl(spark, f"{ns}.t", "source_file string, a bigint")
+    unload(spark.createDataFrame([(1,)], "a bigint"), stage, "f1.parquet")
+    # Rows of f1 landed but the run stopped before its ledger entry was written.
+    spark.createDataFrame([("f1.parquet", 1)], "source_file string, a bigint") \
+        .write.insertInto(table)
+    report = load_new_files(spark, table, stage, lambda paths: spark.read.parquet(*paths))
+    assert report == RunReport(0, 1)
+    assert spark.table(table).count() == 1
