@@ -134,10 +134,15 @@ def storage_report(spark: SparkSession, namespace: str, pattern: str) -> DataFra
 # ------------------------------------------------------- materialized tables
 #
 # A materialized table over one append-only source table: ``SELECT cols
-# WHERE p`` or ``SELECT DISTINCT cols``.  Refresh reads only source files it
-# has not consumed.  A filtered table stores each row's source file in a
-# hidden column, written in the same job as the row, so a crash between the
-# row append and the consumed-file log can never double rows; a distinct
+# WHERE p`` or ``SELECT DISTINCT cols``.  A log table lists the source data
+# files already consumed (by file name; Spark names every data file
+# uniquely).  A refresh lists the source's files from its file index (no
+# job), reads only files missing from the log -- a filter on the hidden
+# file-name column, so the scan skips every other file -- and appends the
+# new result rows.  A filtered table also stores each row's source file in
+# a hidden column written with the row, so after a crash between the row
+# append and the log append the refresh finds those files already present
+# (a pushed-down filter) instead of adding their rows twice; a distinct
 # table removes values it already holds.
 
 FILE_COLUMN = "_source_file"
@@ -147,6 +152,10 @@ def _log_name(name: str) -> str:
     return f"{name}__consumed"
 
 
+def _file_names(paths: list[str]) -> set[str]:
+    return {p.rstrip("/").rsplit("/", 1)[-1] for p in paths}
+
+
 def _define(rows: DataFrame, columns: list[str] | None, where: Column | None,
             distinct: bool) -> DataFrame:
     if where is not None:
@@ -157,14 +166,26 @@ def _define(rows: DataFrame, columns: list[str] | None, where: Column | None,
     return rows.select(*cols, FILE_COLUMN)
 
 
+def _tagged(spark: SparkSession, source: str) -> DataFrame:
+    return spark.table(source).withColumn(FILE_COLUMN, F.col("_metadata.file_name"))
+
+
+def _log(spark: SparkSession, name: str, files) -> None:
+    if files:
+        catalog.insert_into(spark.createDataFrame([(f,) for f in sorted(files)], "file string"),
+                            _log_name(name))
+
+
 def create_materialized(spark: SparkSession, name: str, source: str,
                         columns: list[str] | None = None, where: Column | None = None,
                         distinct: bool = False) -> DataFrame:
     """``CREATE MATERIALIZED VIEW name AS SELECT [DISTINCT] cols FROM source [WHERE p]``."""
-    rows = spark.table(source).withColumn(FILE_COLUMN, F.col("_metadata.file_path"))
+    # One DataFrame for both: its file list is the listing its scan reads.
+    rows = _tagged(spark, source)
+    files = _file_names(rows.inputFiles())
     catalog.save_table(_define(rows, columns, where, distinct), name)
-    catalog.save_table(rows.select(F.col(FILE_COLUMN).alias("file")).distinct(),
-                       _log_name(name))
+    catalog.create_table_ddl(spark, _log_name(name), "file STRING")
+    _log(spark, name, files)
     return materialized(spark, name)
 
 
@@ -176,19 +197,25 @@ def refresh_materialized(spark: SparkSession, name: str, source: str,
     Right only for append-only sources; after an update or delete of the
     source, re-create the table instead.
     """
-    consumed = spark.table(_log_name(name)).select(F.col("file").alias(FILE_COLUMN))
+    spark.catalog.refreshTable(source)
+    present = _file_names(spark.table(source).inputFiles())
+    logged = {r.file for r in spark.table(_log_name(name)).collect()}
+    candidates = sorted(present - logged)
     stored = spark.table(name)
-    if FILE_COLUMN in stored.columns:
-        consumed = consumed.unionByName(stored.select(FILE_COLUMN))
-    rows = spark.table(source).withColumn(FILE_COLUMN, F.col("_metadata.file_path"))
-    fresh = rows.join(consumed.distinct(), FILE_COLUMN, "left_anti")
+    if candidates and FILE_COLUMN in stored.columns:
+        found = {r[0] for r in stored.where(F.col(FILE_COLUMN).isin(candidates))
+                 .select(FILE_COLUMN).distinct().collect()}
+        _log(spark, name, found)
+        candidates = [c for c in candidates if c not in found]
+    if not candidates:
+        return materialized(spark, name)
+    fresh = _tagged(spark, source).where(F.col(FILE_COLUMN).isin(candidates))
     new_rows = _define(fresh, columns, where, distinct)
     if distinct:
         cond = [new_rows[c].eqNullSafe(stored[c]) for c in stored.columns]
         new_rows = new_rows.join(stored, cond, "left_anti")
-    files = fresh.select(F.col(FILE_COLUMN).alias("file")).distinct()
     new_rows.write.insertInto(name)
-    files.write.insertInto(_log_name(name))
+    _log(spark, name, candidates)
     return materialized(spark, name)
 
 
