@@ -65,3 +65,17 @@ def test_storage_report(spark, ns):
     rows = {r.table_name: r for r in upkeep.storage_report(spark, ns, "order%").collect()}
     assert set(rows) == {"orders_a", "order_b"}
     assert all(r.row_count == 10 and r.file_count >= 1 and r.bytes > 0 for r in rows.values())
+
+
+def test_filtered_refresh_after_a_crash_adds_no_duplicates(spark, ns):
+    src, flt = f"{ns}.src2", f"{ns}.flt2"
+    catalog.save_table(spark.createDataFrame([(1, "m")], "id bigint, make string"), src)
+    upkeep.create_materialized(spark, flt, src, where=F.col("make") == "m")
+    spark.createDataFrame([(2, "m"), (3, "x")], "id bigint, make string").write.insertInto(src)
+    # A refresh appended the new rows, then stopped before logging their file.
+    spark.catalog.refreshTable(src)
+    new = (spark.table(src).withColumn("_source_file", F.col("_metadata.file_name"))
+           .where("id = 2"))
+    new.write.insertInto(flt)
+    upkeep.refresh_materialized(spark, flt, src, where=F.col("make") == "m")
+    assert sorted(r.id for r in upkeep.materialized(spark, flt).collect()) == [1, 2]
