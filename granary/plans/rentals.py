@@ -87,12 +87,13 @@ def stage_by_year(rentals: DataFrame, stage: str, name: str = "rentals_{year}.pa
     return written
 
 
-def stage_csv(rentals: DataFrame, stage: str, name: str, gzip: bool = False) -> str:
+def stage_csv(rentals: DataFrame, stage: str, name: str, gzip: bool = False,
+              files: int | None = None) -> str:
     """Unload rentals as headed CSV (ISO dates, empty field for null)."""
     opts = {"header": "true", "escape": '"'}
     if gzip:
         opts["compression"] = "gzip"
-    return unload(rentals, stage, name, "csv", **opts)
+    return unload(rentals, stage, name, "csv", files=files, **opts)
 
 
 # ------------------------------------------------------------------ loads

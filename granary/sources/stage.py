@@ -86,13 +86,17 @@ def list_entries(spark: SparkSession, stage: str, prefix: str = "") -> DataFrame
 
 
 def unload(df: DataFrame, stage: str, name: str, fmt: str = "parquet",
-           mode: str = "error", **options) -> str:
+           mode: str = "error", files: int | None = None, **options) -> str:
     """Write ``df`` to the stage entry ``name`` (``COPY INTO @stage/name``).
 
     CSV output keeps microsecond timestamps and ISO dates so that a reload
-    gives back the same values.
+    gives back the same values.  ``files`` spreads the rows evenly over that
+    many files (compressed CSV is read one task per file, so many files
+    load in parallel).
     """
     path = f"{stage.rstrip('/')}/{name}"
+    if files is not None:
+        df = df.repartition(files)
     writer = df.write.mode(mode).format(fmt)
     if fmt == "csv":
         # Keep padding spaces (the CSV writer trims them by default).
