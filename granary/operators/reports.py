@@ -10,7 +10,7 @@ from __future__ import annotations
 import decimal
 from collections.abc import Mapping
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 DEFAULT_THRESHOLDS = {80: "notify", 100: "suspend", 110: "suspend_immediate"}

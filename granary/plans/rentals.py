@@ -13,7 +13,7 @@ import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import (DateType, DecimalType, DoubleType, LongType,
+from pyspark.sql.types import (DateType, DoubleType, LongType,
                                StringType, StructField, StructType)
 
 from granary.session import prepare, run_dir, run_token
