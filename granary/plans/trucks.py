@@ -69,12 +69,18 @@ WHERE lower(f.first_name) = (SELECT lower(first_name) FROM franchise WHERE franc
 """
 
 
+def truck_ages(trucks: DataFrame, today: datetime.date | None = None) -> DataFrame:
+    """Each truck's age: the calendar year of ``today`` (the current date
+    when not given) minus its model year."""
+    now = F.lit(today) if today is not None else F.current_date()
+    return trucks.select("truck_id", "year", "make", "model",
+                         (F.year(now) - F.col("year")).cast("bigint").alias("truck_age"))
+
+
 def truck_age_report(spark: SparkSession, data_dir: str,
                      today: datetime.date = datetime.date(2025, 6, 30)) -> DataFrame:
-    """Age of each truck: the year of ``today`` minus its model year."""
-    trucks = _trucks(spark, data_dir)
-    return trucks.select("truck_id", "year", "make", "model",
-                         (F.year(F.lit(today)) - F.col("year")).cast("bigint").alias("truck_age"))
+    """Truck ages on a fixed date, so the report is reproducible."""
+    return truck_ages(_trucks(spark, data_dir), today)
 
 
 TRUCK_AGE_REPORT_SQL = """

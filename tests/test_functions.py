@@ -107,3 +107,13 @@ def test_price_overflow_fails_without_ansi_mode(spark):
             spark.sql("SELECT max_menu_price() AS hi").collect()
     finally:
         spark.conf.set("spark.sql.ansi.enabled", old)
+
+
+def test_truck_age_defaults_to_the_current_year(spark):
+    import datetime
+
+    from granary.plans.trucks import truck_ages
+    trucks = spark.createDataFrame([(1, 2000, "m", "x"), (2, None, "m", "y")],
+                                   "truck_id bigint, year bigint, make string, model string")
+    ages = {r.truck_id: r.truck_age for r in truck_ages(trucks).collect()}
+    assert ages == {1: datetime.date.today().year - 2000, 2: None}
