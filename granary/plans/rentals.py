@@ -404,12 +404,13 @@ def rentals_bronze_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def station_monthly_starts(rentals_df: DataFrame) -> DataFrame:
     """Rides starting at each station per month: rides, member rides and
-    total minutes.  One station starts a large share of rides; the grouping
+    total minutes (summed as exact decimals, so the total does not depend on
+    the order rows are added in).  One station starts a large share of rides; the grouping
     is combined map-side, so it costs no more than any other station."""
     return (rentals_df.groupBy("start_date_month", "start_station_year_code")
             .agg(F.count(F.lit(1)).alias("nb"),
                  F.count(F.when(F.col("is_member") == 1, True)).alias("nb_member"),
-                 F.sum("duration_min").alias("total_minutes")))
+                 F.sum(F.col("duration_min").cast("decimal(38,2)")).alias("total_minutes")))
 
 
 def rentals_station_monthly_starts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -419,6 +420,7 @@ def rentals_station_monthly_starts(spark: SparkSession, data_dir: str) -> DataFr
 
 STATION_MONTHLY_STARTS_SQL = """
 SELECT start_date_month, start_station_year_code, count(*) AS nb,
-       count(*) FILTER (WHERE is_member = 1) AS nb_member, sum(duration_min) AS total_minutes
+       count(*) FILTER (WHERE is_member = 1) AS nb_member,
+       sum(CAST(duration_min AS DECIMAL(38,2))) AS total_minutes
 FROM rentals GROUP BY ALL
 """
