@@ -9,13 +9,20 @@ who bring their own Python handler.
 
 from __future__ import annotations
 
+import sys
+
 import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType
 
 WHOLE = DecimalType(38, 0)
 
+# The pandas UDF travels to the Python workers by value, so workers need not
+# have this package installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 
 def _fit_5_2(value: str) -> str:
     """SQL casting ``value`` to DECIMAL(5,2), failing (whatever the session's

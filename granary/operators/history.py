@@ -34,7 +34,13 @@ class HistoryRetentionError(ValueError):
 
 
 def _ts(value) -> Column:
-    return value if isinstance(value, Column) else F.lit(value).cast("timestamp_ntz")
+    """A wall-clock time as a TIMESTAMP_NTZ column.  Python datetimes go
+    through their ISO text, so the driver's local time zone never shifts them."""
+    if isinstance(value, Column):
+        return value
+    if isinstance(value, datetime.datetime):
+        value = value.isoformat(sep=" ")
+    return F.lit(value).cast("timestamp_ntz")
 
 
 def instant(text: str) -> Column:

@@ -9,12 +9,18 @@ taking a list of inputs and returning a list of strings of the same length.
 from __future__ import annotations
 
 import re
+import sys
 from collections.abc import Callable, Iterator
 
 import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql.types import StringType, StructField, StructType
 
+# The task function and the bundled models travel to the Python workers by
+# value, so workers need not have this package installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 Model = Callable[[list], list]
 
 
