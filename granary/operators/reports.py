@@ -13,6 +13,8 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from granary.session import work_root
+
 DEFAULT_THRESHOLDS = {80: "notify", 100: "suspend", 110: "suspend_immediate"}
 
 
@@ -69,6 +71,7 @@ def effective_grants(grants: DataFrame, roles: DataFrame | None = None,
     checkpointed to the shared checkpoint folder, so lineage stays short
     and a lost executor recomputes one round at most.
     """
+    work_root(grants.sparkSession)  # checkpoints need the shared folder
     edges = grants.select(F.col(grantee).alias("role"),
                           F.col(granted).alias("inherited_role")).distinct()
     all_roles = edges.select("role").union(edges.select(F.col("inherited_role").alias("role")))

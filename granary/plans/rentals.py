@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import (DateType, DoubleType, LongType,
                                StringType, StructField, StructType)
 
+from granary.operators import upkeep
 from granary.session import prepare, run_dir, run_token
 from granary.sources import catalog, loads
 from granary.sources.external import extract_fields, schemaless_table, typed_table
@@ -115,14 +116,8 @@ def load_csv_with_header(spark: SparkSession, table: str, path: str) -> DataFram
 
 def format_counts(tables: dict[str, str], spark: SparkSession) -> DataFrame:
     """One row per load: source label and the loaded table's row count."""
-    parts = [spark.table(t).select(F.lit(label).alias("source"),
-                                   F.count(F.lit(1)).alias("nb"))
-             .groupBy("source").agg(F.sum("nb").cast("bigint").alias("nb"))
-             for label, t in tables.items()]
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+    counts = upkeep.row_counts(spark, tables)
+    return counts.select(F.col("table_name").alias("source"), "nb")
 
 
 def _namespace(spark: SparkSession, base: str, work: str) -> str:
