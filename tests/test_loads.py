@@ -227,3 +227,11 @@ def test_incremental_load_repairs_ledger_after_a_crash(spark, scratch):
     report = load_new_files(spark, table, stage, lambda paths: spark.read.parquet(*paths))
     assert report == RunReport(0, 1)
     assert spark.table(table).count() == 1
+
+
+def test_header_only_file_loads_no_rows(spark, scratch):
+    path = f"{scratch}/header_only"
+    spark.createDataFrame([("id,name",)], "v string").write.text(path)
+    rows = loads.read_csv(spark, path, spark.createDataFrame([], "id bigint, name string").schema,
+                          header=True)
+    assert rows.count() == 0

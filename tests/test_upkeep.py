@@ -79,3 +79,18 @@ def test_filtered_refresh_after_a_crash_adds_no_duplicates(spark, ns):
     new.write.insertInto(flt)
     upkeep.refresh_materialized(spark, flt, src, where=F.col("make") == "m")
     assert sorted(r.id for r in upkeep.materialized(spark, flt).collect()) == [1, 2]
+
+
+def test_retention_delete_keeps_the_cutoff_row_and_null_times(spark, ns):
+    import datetime
+
+    from granary.plans.orders import delete_old_orders
+    newest = datetime.datetime(2024, 6, 30, 12, 0, 0)
+    cutoff = newest - datetime.timedelta(days=180)
+    rows = [(1, newest), (2, cutoff), (3, cutoff - datetime.timedelta(microseconds=1)), (4, None)]
+    t = f"{ns}.orders"
+    catalog.save_table(spark.createDataFrame(rows, "order_id bigint, order_ts timestamp_ntz"), t)
+    delete_old_orders(spark, t)
+    assert sorted(r.order_id for r in spark.table(t).collect()) == [1, 2, 4]
+    delete_old_orders(spark, t)
+    assert spark.table(t).count() == 3
