@@ -291,7 +291,7 @@ def database_copy(spark: SparkSession, data_dir: str) -> DataFrame:
     return upkeep.row_counts(spark, {n: f"{copy_ns}.{n}" for n in names})
 
 
-# ------------------------------------------------------------ reference SQL (DuckDB dialect)
+# ------------------------------------------------------------ expected results as SQL (DuckDB dialect)
 
 _ORDER_LINES_FROM = """
 FROM (SELECT DISTINCT * FROM order_detail) od

@@ -1,4 +1,4 @@
-"""Every library query with a reference SQL statement returns the same
+"""Every library query with SQL stating its expected result returns the same
 multiset of rows as DuckDB running that SQL over the same Parquet tables."""
 
 from __future__ import annotations
@@ -70,7 +70,7 @@ CASES = [
 
 
 @pytest.mark.parametrize("query,sql", CASES, ids=[c[0].__name__ for c in CASES])
-def test_matches_reference_sql(spark, small_dir, duck_small, query, sql):
+def test_matches_expected_sql(spark, small_dir, duck_small, query, sql):
     got = spark_rows(query(spark, small_dir))
     assert diff(duck_rows(duck_small, sql), got) == ""
 
@@ -84,7 +84,7 @@ ODD_CASES = [c for c in CASES if c[0] in (
 
 
 @pytest.mark.parametrize("query,sql", ODD_CASES, ids=[c[0].__name__ for c in ODD_CASES])
-def test_matches_reference_sql_on_odd_rows(spark, data_root, query, sql):
+def test_matches_expected_sql_on_odd_rows(spark, data_root, query, sql):
     odd = os.path.join(data_root, "odd")
     if not os.path.isdir(odd):
         pytest.skip("no table copy with odd rows")
