@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from granary.operators import marts, upkeep
 from granary.operators.joins import broadcast_if_small, left_join_nullable
+from granary.operators.windows import previous_row
 from granary.session import prepare, run_dir, run_token
 from granary.sources import catalog
 
@@ -439,3 +440,40 @@ SELECT CAST(order_ts AS DATE) AS date, order_channel, count(*) AS nb_orders,
 FROM (SELECT DISTINCT order_id, order_ts, order_channel, order_total FROM order_header)
 GROUP BY ALL
 """
+
+
+def loyalty_member_order_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every order of a loyalty member: the member's previous order time
+    and the calendar days since it (null for a member's first order).
+
+    Orders are ordered by time, then order id.  One member places a large
+    share of orders, so the previous order is found by a range-partitioned
+    lag (``previous_row``) rather than a window holding each member whole.
+    """
+    orders = unique_orders(_orders(spark, data_dir), ["order_id", "customer_id", "order_ts"]) \
+        .where(F.col("customer_id").isNotNull() & F.col("order_ts").isNotNull())
+    members = catalog.read_table(spark, data_dir, "customer_loyalty").select("customer_id")
+    member_orders = orders.join(members, "customer_id", "left_semi")
+    lagged = previous_row(member_orders, "customer_id", ["order_ts", "order_id"], ["order_ts"])
+    return lagged.select(
+        "customer_id", "order_id", "order_ts",
+        F.col("previous_order_ts"),
+        F.datediff(F.to_date("order_ts"), F.to_date("previous_order_ts")).cast("bigint")
+        .alias("days_since_previous"))
+
+
+LOYALTY_MEMBER_ORDER_GAPS_SQL = """
+WITH o AS (
+  SELECT DISTINCT order_id, customer_id, order_ts FROM order_header
+  WHERE customer_id IS NOT NULL AND order_ts IS NOT NULL
+    AND customer_id IN (SELECT customer_id FROM customer_loyalty)),
+l AS (
+  SELECT customer_id, order_id, order_ts,
+         lag(order_ts) OVER (PARTITION BY customer_id ORDER BY order_ts, order_id)
+           AS previous_order_ts
+  FROM o)
+SELECT customer_id, order_id, order_ts, previous_order_ts,
+       date_diff('day', CAST(previous_order_ts AS DATE), CAST(order_ts AS DATE))
+         AS days_since_previous
+FROM l
+"""

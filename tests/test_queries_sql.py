@@ -66,6 +66,7 @@ CASES = [
     (rentals.rentals_station_monthly_starts, rentals.STATION_MONTHLY_STARTS_SQL),
     (orders.order_channel_daily_mix, orders.ORDER_CHANNEL_DAILY_MIX_SQL),
     (menu.menu_health_flag_counts, menu.MENU_HEALTH_FLAG_COUNTS_SQL),
+    (orders.loyalty_member_order_gaps, orders.LOYALTY_MEMBER_ORDER_GAPS_SQL),
 ]
 
 
