@@ -477,3 +477,38 @@ SELECT customer_id, order_id, order_ts, previous_order_ts,
          AS days_since_previous
 FROM l
 """
+
+
+def truck_location_daily_reach(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per truck and day of the order-line view: distinct locations served
+    and distinct loyalty members served.
+
+    The two distinct counts are reduced apart -- (truck, day, location) and
+    (truck, day, member) -- and joined on the per-day results, instead of
+    one aggregate expanding every line once per distinct column.  Both
+    branches read the same order-line plan, whose shuffles Spark reuses.
+    """
+    prepare(spark)
+    lines = marts.order_lines(spark, _line_tables(spark, data_dir),
+                              columns=["truck_id", "order_ts", "location_id", "customer_id"])
+    day = lines.select("truck_id", F.to_date("order_ts").alias("date"), "location_id",
+                       "customer_id")
+    places = (day.select("truck_id", "date", "location_id").distinct()
+              .groupBy("truck_id", "date").agg(F.count("location_id").alias("nb_locations")))
+    people = (day.where(F.col("customer_id").isNotNull())
+              .select("truck_id", "date", "customer_id").distinct()
+              .groupBy("truck_id", "date").agg(F.count(F.lit(1)).alias("nb_members")))
+    return (places.join(people, ["truck_id", "date"], "left")
+            .select("truck_id", "date", "nb_locations",
+                    F.coalesce("nb_members", F.lit(0)).alias("nb_members")))
+
+
+TRUCK_LOCATION_DAILY_REACH_SQL = """
+WITH v AS (
+  SELECT oh.truck_id, CAST(oh.order_ts AS DATE) AS date, l.location_id, cl.customer_id
+""" + _ORDER_LINES_FROM + """
+  LEFT JOIN customer_loyalty cl ON oh.customer_id = cl.customer_id)
+SELECT truck_id, date, count(DISTINCT location_id) AS nb_locations,
+       count(DISTINCT customer_id) AS nb_members
+FROM v GROUP BY truck_id, date
+"""

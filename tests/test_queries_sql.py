@@ -67,6 +67,7 @@ CASES = [
     (orders.order_channel_daily_mix, orders.ORDER_CHANNEL_DAILY_MIX_SQL),
     (menu.menu_health_flag_counts, menu.MENU_HEALTH_FLAG_COUNTS_SQL),
     (orders.loyalty_member_order_gaps, orders.LOYALTY_MEMBER_ORDER_GAPS_SQL),
+    (orders.truck_location_daily_reach, orders.TRUCK_LOCATION_DAILY_REACH_SQL),
 ]
 
 
