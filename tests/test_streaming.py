@@ -50,3 +50,13 @@ def test_pipe_recreated_over_its_checkpoint_resumes(spark, scratch):
     second = _pipe(spark, scratch)
     second.start(available_now=True).catch_up().pause()
     assert sorted(tuple(r) for r in second.rows().collect()) == [("a", 1), ("b", 2), ("c", 3)]
+
+
+def test_pipe_starts_before_the_first_file(spark, scratch):
+    pipe = _pipe(spark, scratch)
+    with pipe.start():
+        pipe.catch_up()
+        assert pipe.rows().count() == 0 and pipe.status().pending_files == 0
+        unload(spark.createDataFrame([("a", 1)], SCHEMA), f"{scratch}/stage", "w1.csv", "csv")
+        pipe.catch_up()
+    assert [tuple(r) for r in pipe.rows().collect()] == [("a", 1)]
