@@ -84,7 +84,8 @@ def token_pieces(docs: DataFrame, id_col: str, text_col: str, vocabulary: bytes,
     """Tokenize every document, end it with ``END_TOKEN`` and cut it into pieces.
 
     All pieces of a document but its last fill a sequence.  One row per
-    piece; ``ids`` holds its tokens if ``with_ids``.
+    piece; ``ids`` holds its tokens if ``with_ids``, two bytes each, as the
+    vocabulary has fewer than 65,536.
     """
     shared = docs.sparkSession.sparkContext.broadcast(vocabulary)
 
@@ -97,17 +98,17 @@ def token_pieces(docs: DataFrame, id_col: str, text_col: str, vocabulary: bytes,
                 for at in range(0, len(ids), sequence_tokens):
                     piece = ids[at:at + sequence_tokens]
                     row = (key, at, len(piece), zlib.crc32(piece.tobytes()), len(ids))
-                    rows.append((*row, piece.astype(np.int32)) if with_ids else row)
+                    rows.append((*row, piece.astype("<u2").tobytes()) if with_ids else row)
             columns = list(zip(*rows)) or [()] * (5 + with_ids)
             arrays = [pa.array(c, pa.int64()) for c in columns[:5]]
             names = ["id", "start", "length", "ids_crc32", "doc_tokens"]
             if with_ids:
-                arrays.append(pa.array(columns[5], pa.list_(pa.int32())))
+                arrays.append(pa.array(columns[5], pa.binary()))
                 names.append("ids")
             yield pa.RecordBatch.from_arrays(arrays, names=names)
 
     pieces = (docs.select(F.col(id_col).cast("long"), F.col(text_col))
-              .mapInArrow(cut, PIECES + (", ids array<int>" if with_ids else "")))
+              .mapInArrow(cut, PIECES + (", ids binary" if with_ids else "")))
     with short_batches(docs.sparkSession):
         return stored(pieces.withColumn("piece_id", F.monotonically_increasing_id()), "pieces")
 
@@ -120,7 +121,8 @@ def pack(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
     Returns one row per piece: the document's id, ``start`` (its tokens before
     the piece), ``length``, ``ids_crc32`` (of the ids as little-endian 32-bit
     integers), ``doc_tokens``, ``sequence_id`` and ``offset`` there.  Offsets
-    have no gaps.  With ``with_ids`` the tokens follow as ``ids``.  A null or
+    have no gaps.  With ``with_ids`` the tokens follow as ``ids``
+    (little-endian 16-bit integers).  A null or
     empty text is its end token alone; repeated rows are packed once each.
     """
     pieces = token_pieces(docs, id_col, text_col, read_vocabulary(tokenizer_dir),
