@@ -23,7 +23,8 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 HIDDEN = re.compile(r"<!--.*?(?:-->|\Z)|<(script|style|noscript|template)\b.*?(?:</\1\s*>|\Z)",
                     re.S | re.I)
 BLOCK = re.compile(r"</?(?:address|article|aside|blockquote|body|br|dd|div|dl|dt|fieldset|figure|footer|form"
-                   r"|h[1-6]|head|header|hr|li|main|nav|ol|option|p|pre|section|table|td|th|title|tr|ul)\b[^>]*>", re.I)
+                   r"|h[1-6]|head|header|hr|li|main|nav|ol|option|p|pre|section|table|td|th|title|tr|ul)\b"
+                   r"""(?:[^>"']|"[^"]*"|'[^']*')*>""", re.I)
 TAG = re.compile(r"""<[a-zA-Z/!?](?:[^>"']|"[^"]*"|'[^']*')*>|<[a-zA-Z/!?][^>]*>""")
 TITLE = re.compile(r"<title\b[^>]*>(.*?)</title", re.S | re.I)
 LANGUAGE = re.compile(r"""<html\b[^>]*?\blang\s*=\s*["']?([\w-]+)""", re.I)
