@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from granary.sources import catalog
 from granary.sources.catalog import quote
+from granary.sources.stage import path_key
 
 
 def table_location(spark: SparkSession, name: str) -> str:
@@ -104,8 +105,8 @@ def storage_report(spark: SparkSession, namespace: str, pattern: str) -> DataFra
     """Rows, data files and bytes per table whose name matches a ``LIKE``
     pattern, ignoring case (``TABLE_STORAGE_METRICS``).
 
-    Rows and files come from one scan per table that reads no column data
-    (only the hidden file metadata); bytes are the sizes of those files.
+    Files and bytes come from a listing of the table's folder, rows from a
+    count, so an empty table reports 0 rows and the files it has.
     """
     names = [t for t in catalog.table_names(spark, namespace)]
     selected = spark.createDataFrame([(n,) for n in names], "table_name string") \
@@ -113,15 +114,14 @@ def storage_report(spark: SparkSession, namespace: str, pattern: str) -> DataFra
     keep = [r.table_name for r in selected.collect()]
     parts = []
     for t in keep:
-        files = (spark.table(f"{namespace}.{t}")
-                 .select(F.col("_metadata.file_path").alias("path"),
-                         F.col("_metadata.file_size").alias("size"))
-                 .groupBy("path").agg(F.count(F.lit(1)).alias("rows"),
-                                      F.first("size").alias("size")))
-        parts.append(files.agg(F.sum("rows").cast("bigint").alias("row_count"),
-                               F.count(F.lit(1)).alias("file_count"),
-                               F.sum("size").cast("bigint").alias("bytes"))
-                     .select(F.lit(t).alias("table_name"), "row_count", "file_count", "bytes"))
+        table = f"{namespace}.{t}"
+        location = (spark.sql(f"DESCRIBE TABLE EXTENDED {catalog.quote(table)}")
+                    .where("col_name = 'Location'").first().data_type)
+        files = (spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(location)
+                 .agg(F.count(F.lit(1)).alias("file_count"),
+                      F.coalesce(F.sum("length"), F.lit(0)).alias("bytes")))
+        rows = spark.table(table).agg(F.count(F.lit(1)).alias("row_count"))
+        parts.append(rows.join(files).select(F.lit(t).alias("table_name"), "row_count", "file_count", "bytes"))
     if not parts:
         return spark.createDataFrame(
             [], "table_name string, row_count bigint, file_count bigint, bytes bigint")
@@ -135,8 +135,8 @@ def storage_report(spark: SparkSession, namespace: str, pattern: str) -> DataFra
 #
 # A materialized table over one append-only source table: ``SELECT cols
 # WHERE p`` or ``SELECT DISTINCT cols``.  A log table lists the source data
-# files already consumed (by file name; Spark names every data file
-# uniquely).  A refresh lists the source's files from its file index (no
+# files already consumed (by full path, as files in two partition folders
+# can share a name).  A refresh lists the source's files from its file index (no
 # job), reads only files missing from the log -- a filter on the hidden
 # file-name column, so the scan skips every other file -- and appends the
 # new result rows.  A filtered table also stores each row's source file in
@@ -152,8 +152,15 @@ def _log_name(name: str) -> str:
     return f"{name}__consumed"
 
 
-def _file_names(paths: list[str]) -> set[str]:
-    return {p.rstrip("/").rsplit("/", 1)[-1] for p in paths}
+def source_file() -> Column:
+    """The full path of each row's data file, without scheme or leading slashes."""
+    return F.regexp_replace(F.col("_metadata.file_path"), "^([A-Za-z][A-Za-z0-9+.-]*:)?/*", "")
+
+
+def _unlogged(spark: SparkSession, name: str, paths: list[str]) -> list[str]:
+    """Those of the source's files that the log of ``name`` does not list."""
+    present = spark.createDataFrame([(path_key(p),) for p in paths], "file string")
+    return sorted(r.file for r in present.join(spark.table(_log_name(name)), "file", "left_anti").collect())
 
 
 def _define(rows: DataFrame, columns: list[str] | None, where: Column | None,
@@ -167,7 +174,7 @@ def _define(rows: DataFrame, columns: list[str] | None, where: Column | None,
 
 
 def _tagged(spark: SparkSession, source: str) -> DataFrame:
-    return spark.table(source).withColumn(FILE_COLUMN, F.col("_metadata.file_name"))
+    return spark.table(source).withColumn(FILE_COLUMN, source_file())
 
 
 def _log(spark: SparkSession, name: str, files) -> None:
@@ -182,7 +189,7 @@ def create_materialized(spark: SparkSession, name: str, source: str,
     """``CREATE MATERIALIZED VIEW name AS SELECT [DISTINCT] cols FROM source [WHERE p]``."""
     # One DataFrame for both: its file list is the listing its scan reads.
     rows = _tagged(spark, source)
-    files = _file_names(rows.inputFiles())
+    files = {path_key(p) for p in rows.inputFiles()}
     catalog.save_table(_define(rows, columns, where, distinct), name)
     catalog.create_table_ddl(spark, _log_name(name), "file STRING")
     _log(spark, name, files)
@@ -198,9 +205,7 @@ def refresh_materialized(spark: SparkSession, name: str, source: str,
     source, re-create the table instead.
     """
     spark.catalog.refreshTable(source)
-    present = _file_names(spark.table(source).inputFiles())
-    logged = {r.file for r in spark.table(_log_name(name)).collect()}
-    candidates = sorted(present - logged)
+    candidates = _unlogged(spark, name, spark.table(source).inputFiles())
     stored = spark.table(name)
     if candidates and FILE_COLUMN in stored.columns:
         found = {r[0] for r in stored.where(F.col(FILE_COLUMN).isin(candidates))

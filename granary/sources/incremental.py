@@ -1,12 +1,12 @@
 """Incremental file loads: ingest only the stage files not loaded before.
 
-The target table records each row's source file (a ``source_file`` column
-written in the same job as the rows), so a file is either fully in the table
-or absent.  A small ledger table, ``<table>__files``, lists the files known
-to be loaded, so a run does not scan the target: only files missing from the
-ledger are looked up in the target, with a filter Parquet statistics can
-use, which also repairs the ledger after a crash between the row write and
-the ledger write.  Files are treated as immutable.
+A file is known by its full path below the stage.  A ledger table,
+``<table>__files``, lists the files already loaded, so that files added to a
+folder loaded before are found, and a run does not scan the target.  Before
+the rows are written, ``<table>__started`` notes the new files and how many
+data files the target has.  If a run stops between the row write and the
+ledger write, the next one sees from that number whether the rows arrived.
+Files are treated as immutable, and one run loads a table at a time.
 """
 
 from __future__ import annotations
@@ -18,12 +18,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from granary.sources import catalog
-from granary.sources.stage import entry_name, list_entries
+from granary.sources.stage import entry_name, list_stage
 
 
 @dataclass(frozen=True)
 class RunReport:
-    """What one incremental run did: entries loaded now, entries present."""
+    """What one incremental run did: entries with files loaded now, entries present."""
     loaded: int
     total: int
 
@@ -32,38 +32,62 @@ def ledger_name(table: str) -> str:
     return f"{table}__files"
 
 
-def _ledger(spark: SparkSession, table: str) -> str:
-    name = ledger_name(table)
+def _side_table(spark: SparkSession, name: str, ddl: str) -> str:
     if not spark.catalog.tableExists(name):
-        catalog.create_table_ddl(spark, name, "file STRING", replace=False)
+        catalog.create_table_ddl(spark, name, ddl, replace=False)
     return name
 
 
+def _data_files(spark: SparkSession, table: str) -> int:
+    spark.catalog.refreshTable(table)
+    return len(spark.table(table).inputFiles())
+
+
 def load_new_files(spark: SparkSession, table: str, stage: str,
                    read: Callable[[list[str]], DataFrame], prefix: str = "",
                    file_column: str = "source_file") -> RunReport:
-    """Append the rows of stage entries not loaded into ``table`` before.
+    """Append the rows of stage files not loaded into ``table`` before.
 
     ``read`` turns a list of paths into a DataFrame whose columns follow the
-    table's, without the file column, which is added here.  Only entry
-    names (file metadata, not data) reach the driver.
+    table's, without the file column, which is added here and holds the stage
+    entry's name.  Only paths of new files reach the driver.
     """
-    ledger = _ledger(spark, table)
-    present = {r.entry for r in list_entries(spark, stage, prefix).select("entry").collect()}
-    known = {r.file for r in spark.table(ledger).select("file").distinct().collect()}
-    candidates = sorted(present - known)
-    if candidates:
-        found = {r[0] for r in spark.table(table).where(F.col(file_column).isin(candidates))
-                 .select(file_column).distinct().collect()}
-        if found:
-            catalog.insert_into(spark.createDataFrame([(f,) for f in sorted(found)], "file string"),
-                                ledger)
-        candidates = [c for c in candidates if c not in found]
-    if candidates:
+    ledger = _side_table(spark, ledger_name(table), "file STRING")
+    started = _side_table(spark, f"{table}__started", "file STRING, data_files BIGINT")
+    stopped = spark.table(started).join(spark.table(ledger), "file", "left_anti")
+    if not stopped.isEmpty():
+        landed = stopped.where(F.col("data_files") < _data_files(spark, table))
+        catalog.insert_into(landed.select("file").distinct(), ledger)
+
+    known = spark.table(ledger).distinct().withColumn("known", F.lit(True))
+    entries = (list_stage(spark, stage, prefix).select(F.col("name").alias("file"))
+               .join(known, "file", "left")
+               .groupBy(F.regexp_extract("file", r"^([^/]+)", 1).alias("entry"))
+               .agg(F.count_if("known").alias("old"),
+                    F.collect_list(F.when(F.col("known").isNull(), F.col("file"))).alias("new")))
+    total = entries.count()
+    fresh = {r.entry: r for r in entries.where(F.size("new") > 0).collect()}
+    # A target filled before it had a ledger: its rows name their entries.
+    whole = [e for e, r in fresh.items() if not r.old]
+    if whole:
+        found = [r[0] for r in spark.table(table).where(F.col(file_column).isin(whole))
+                 .select(file_column).distinct().collect()]
+        _log(spark, ledger, [f for e in found for f in fresh.pop(e).new])
+    if fresh:
+        files = [f for r in fresh.values() for f in r.new]
+        before = _data_files(spark, table)
+        catalog.insert_into(spark.createDataFrame([(f, before) for f in files],
+                                                  "file string, data_files bigint"), started)
         base = stage.rstrip("/")
-        rows = read([f"{base}/{n}" for n in candidates])
-        target_cols = spark.table(table).columns
-        rows.withColumn(file_column, entry_name(stage)).select(*target_cols).write.insertInto(table)
-        catalog.insert_into(spark.createDataFrame([(c,) for c in candidates], "file string"),
-                            ledger)
-    return RunReport(loaded=len(candidates), total=len(present))
+        paths = [f"{base}/{p}" for e, r in sorted(fresh.items()) for p in (sorted(r.new) if r.old else [e])]
+        if any("/" in f.removeprefix(f"{e}/") for e, r in fresh.items() if not r.old for f in r.new):
+            paths = [f"{base}/{f}" for f in sorted(files)]  # folders within an entry
+        rows = read(paths).withColumn(file_column, entry_name(stage))
+        rows.select(*spark.table(table).columns).write.insertInto(table)
+        _log(spark, ledger, files)
+    return RunReport(loaded=len(fresh), total=total)
+
+
+def _log(spark: SparkSession, ledger: str, files: list[str]) -> None:
+    if files:
+        catalog.insert_into(spark.createDataFrame([(f,) for f in files], "file string"), ledger)

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import os
 import pytest
 from pyspark.sql import functions as F
 
@@ -67,6 +68,31 @@ def test_storage_report(spark, ns):
     assert all(r.row_count == 10 and r.file_count >= 1 and r.bytes > 0 for r in rows.values())
 
 
+def test_storage_report_of_an_empty_table(spark, ns):
+    catalog.save_table(spark.range(0), f"{ns}.nothing")
+    row = upkeep.storage_report(spark, ns, "nothing").first()
+    assert row.row_count == 0 and row.file_count >= 1 and row.bytes > 0
+
+
+def test_refresh_reads_files_that_share_a_name(spark, ns, scratch):
+    import shutil
+    for day in (1, 2):
+        spark.createDataFrame([(day,)], "a bigint").coalesce(1).write.parquet(f"{scratch}/made/{day}")
+    (first,), (second,) = ([f for f in os.listdir(f"{scratch}/made/{d}") if f.endswith(".parquet")]
+                           for d in (1, 2))
+    os.makedirs(f"{scratch}/t/d=1")
+    shutil.copy(f"{scratch}/made/1/{first}", f"{scratch}/t/d=1/data.parquet")
+    spark.sql(f"CREATE TABLE {ns}.days (a BIGINT, d INT) USING parquet PARTITIONED BY (d) "
+              f"LOCATION '{scratch}/t'")
+    spark.sql(f"MSCK REPAIR TABLE {ns}.days")
+    upkeep.create_materialized(spark, f"{ns}.kept", f"{ns}.days", ["a"])
+    os.makedirs(f"{scratch}/t/d=2")
+    shutil.copy(f"{scratch}/made/2/{second}", f"{scratch}/t/d=2/data.parquet")
+    spark.sql(f"MSCK REPAIR TABLE {ns}.days")
+    got = upkeep.refresh_materialized(spark, f"{ns}.kept", f"{ns}.days", ["a"])
+    assert sorted(r.a for r in got.collect()) == [1, 2]
+
+
 def test_filtered_refresh_after_a_crash_adds_no_duplicates(spark, ns):
     src, flt = f"{ns}.src2", f"{ns}.flt2"
     catalog.save_table(spark.createDataFrame([(1, "m")], "id bigint, make string"), src)
@@ -74,7 +100,7 @@ def test_filtered_refresh_after_a_crash_adds_no_duplicates(spark, ns):
     spark.createDataFrame([(2, "m"), (3, "x")], "id bigint, make string").write.insertInto(src)
     # A refresh appended the new rows, then stopped before logging their file.
     spark.catalog.refreshTable(src)
-    new = (spark.table(src).withColumn("_source_file", F.col("_metadata.file_name"))
+    new = (spark.table(src).withColumn("_source_file", upkeep.source_file())
            .where("id = 2"))
     new.write.insertInto(flt)
     upkeep.refresh_materialized(spark, flt, src, where=F.col("make") == "m")
