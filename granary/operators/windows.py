@@ -12,6 +12,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from granary.session import work_root
+
 
 def previous_row(df: DataFrame, key: str, order: list[str], values: list[str],
                  prefix: str = "previous_", partitions: int | None = None) -> DataFrame:
@@ -23,7 +25,11 @@ def previous_row(df: DataFrame, key: str, order: list[str], values: list[str],
     """
     n = partitions or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     sort_cols = [key, *order]
-    ranged = df.repartitionByRange(n, *sort_cols).withColumn("_range", F.spark_partition_id())
+    # Range bounds are sampled, and a branch that reads fewer columns would
+    # sample others.  The checkpoint fixes the range of every row once.
+    work_root(df.sparkSession)
+    ranged = (df.repartitionByRange(n, *sort_cols)
+              .withColumn("_range", F.spark_partition_id()).checkpoint())
     local = Window.partitionBy("_range", key).orderBy(*order)
     tail_fields = list(dict.fromkeys([*sort_cols, *values]))
     with_local = ranged.select(

@@ -43,3 +43,16 @@ def test_previous_row_with_more_ranges_than_rows(spark):
     out = previous_row(df, "k", ["ts", "id"], ["id"], partitions=16)
     assert sorted((r.id, r.previous_id) for r in out.collect()) == \
         [(0, None), (1, 0), (2, 1), (3, 2), (9, None)]
+
+
+def test_previous_row_with_many_rows_and_another_column(spark):
+    from pyspark.sql import Window
+    from pyspark.sql import functions as F
+    df = spark.range(300_000).select(
+        F.when(F.col("id") % 3 == 0, F.col("id") % 50).otherwise(1).alias("k"),
+        F.xxhash64("id").alias("ts"), "id", F.repeat(F.col("id").cast("string"), 5).alias("note"))
+    out = previous_row(df, "k", ["ts", "id"], ["id"], partitions=16)
+    lag = F.lag("id").over(Window.partitionBy("k").orderBy("ts", "id"))
+    both = out.select("id", "previous_id").join(df.select("id", lag.alias("expected")), "id")
+    assert both.count() == 300_000
+    assert both.where("not (previous_id <=> expected)").isEmpty()
