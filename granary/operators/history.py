@@ -171,6 +171,23 @@ def read_as_of(spark: SparkSession, name: str, at: datetime.datetime) -> DataFra
     return as_of(spark.table(name), at)
 
 
+def read_at_offset(spark: SparkSession, name: str, now: datetime.datetime, seconds: int) -> DataFrame:
+    """A stored history ``seconds`` (negative: before) from ``now``; refused
+    when older than its horizon."""
+    return read_as_of(spark, name, now + datetime.timedelta(seconds=seconds))
+
+
+def read_before_change(spark: SparkSession, name: str, marks: DataFrame, mark_id: str,
+                       id_col: str = "change_id", ts_col: str = "changed_at") -> DataFrame:
+    """A stored history just before a marked change; refused when the change
+    is not later than its horizon."""
+    at = marks.where(F.col(id_col) == F.lit(mark_id)).agg(F.max(ts_col)).first()[0]
+    horizon = horizon_of(spark, name)
+    if at is not None and horizon is not None and at <= horizon:
+        raise HistoryRetentionError(f"{name} keeps no history before {horizon}")
+    return before_change(spark.table(name), marks, mark_id, id_col, ts_col)
+
+
 def restore_as_of(spark: SparkSession, table: str, history: str,
                   at: datetime.datetime) -> DataFrame:
     """Replace a table's contents with its rows as they were at ``at``."""

@@ -97,7 +97,9 @@ def effective_grants(grants: DataFrame, roles: DataFrame | None = None,
 def effective_privileges(closure: DataFrame, privileges: DataFrame, role: str = "role") -> DataFrame:
     """Each role's privileges, its own and those of every role it inherits:
     the grant closure joined to a table of privileges granted to roles
-    (``SHOW GRANTS`` with inheritance).  Repeated rows count once."""
+    (``SHOW GRANTS`` with inheritance).  Repeated rows count once;
+    ``is_direct`` is true for what the role was itself granted."""
     granted = privileges.withColumnRenamed(role, "inherited_role")
-    return (closure.join(granted, "inherited_role")
-            .drop("inherited_role").distinct())
+    facts = [c for c in privileges.columns if c != role]
+    return (closure.join(granted, "inherited_role").groupBy("role", *facts)
+            .agg(F.bool_or(F.col("role") == F.col("inherited_role")).alias("is_direct")))

@@ -148,8 +148,9 @@ def menu_first_ingredient(spark: SparkSession, data_dir: str) -> DataFrame:
     """The first ingredient listed in each item's health data."""
     menu = health_value(_menu(spark, data_dir))
     path = "$.menu_item_health_metrics[0].ingredients[0]"
-    return menu.select("menu_item_id", "menu_item_name",
-                       variant.get(F.col("health"), path, "string").alias("first_ingredient"))
+    is_text = variant.type_name(variant.field(F.col("health"), path)) == "string"
+    first = F.when(is_text, variant.get(F.col("health"), path, "string"))
+    return menu.select("menu_item_id", "menu_item_name", first.alias("first_ingredient"))
 
 
 MENU_FIRST_INGREDIENT_SQL = """

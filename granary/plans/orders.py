@@ -188,8 +188,10 @@ def delete_old_orders(spark: SparkSession, table: str, days: int = 180) -> DataF
     """The retention procedure: delete orders more than ``days`` older than
     the newest order (not than today); rows at the cutoff and rows without a
     time stay."""
-    cutoff = retention_cutoff(spark.table(table), days)
-    return upkeep.delete_rows(spark, table, F.col("order_ts") < cutoff)
+    old = F.col("order_ts") < retention_cutoff(spark.table(table), days)
+    if spark.table(table).where(old).isEmpty():
+        return spark.table(table)  # nothing to rewrite
+    return upkeep.delete_rows(spark, table, old)
 
 
 def order_retention_delete(spark: SparkSession, data_dir: str) -> DataFrame:

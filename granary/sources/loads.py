@@ -9,6 +9,7 @@ depend on whether ANSI mode is on.
 
 from __future__ import annotations
 
+import re
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import (DataType, StructField, StructType, StringType,
@@ -229,6 +230,13 @@ def strict_csv_load(spark: SparkSession, table: str, path: str) -> tuple[bool, i
     """
     target = spark.table(table).schema
     raw = read_csv(spark, path, text_schema(target), header=False, strict=True)
+    # An insert would trim trailing spaces to make a value fit.
+    for column in spark.sql(f"DESCRIBE TABLE {catalog.quote(table)}").collect():
+        if size := re.fullmatch(r"(?:var)?char\((\d+)\)", column.data_type or ""):
+            value = F.col(catalog.quote(column.col_name))
+            too_long = F.raise_error(F.lit(f"EXCEED_LIMIT_LENGTH: {column.col_name}")).cast("string")
+            raw = raw.withColumn(column.col_name, F.when(F.char_length(value) > int(size[1]), too_long)
+                                 .otherwise(value))
     try:
         raw.write.insertInto(table)
         failed = False

@@ -92,6 +92,12 @@ def test_retention_trims_and_refuses_old_reads(spark, scratch):
     assert history.read_as_of(spark, name, T[3]).first().a == "c"
     with pytest.raises(history.HistoryRetentionError):
         history.read_as_of(spark, name, T[1])
+    with pytest.raises(history.HistoryRetentionError):
+        history.read_at_offset(spark, name, T[3], int((T[1] - T[3]).total_seconds()))
+    marks = spark.createDataFrame([("early", T[1]), ("late", T[3])], "change_id string, changed_at timestamp_ntz")
+    with pytest.raises(history.HistoryRetentionError):
+        history.read_before_change(spark, name, marks, "early")
+    assert history.read_before_change(spark, name, marks, "late").count() == 1
 
 
 def test_instant_with_offset_is_utc(spark):

@@ -204,16 +204,38 @@ def test_order_header_strict_load_reports_failure(spark, small_dir):
 def test_insert_values_coerces_literals(spark, scratch):
     ns = _namespace(spark, scratch)
     table = catalog.create_table_ddl(
-        spark, f"{ns}.test_table",
-        "test_number DECIMAL(38,0), test_varchar STRING, test_boolean BOOLEAN, "
-        "test_date DATE, test_variant VARIANT, test_geography STRING")
-    loads.insert_values(spark, table, [(28, "ha!", True, "2024-01-01", None, None)])
-    row = spark.table(table).first()
-    assert (row.test_number, row.test_varchar, row.test_boolean, row.test_date) == \
-        (decimal.Decimal(28), "ha!", True, datetime.date(2024, 1, 1))
+        spark, f"{ns}.boats", "hull BIGINT, draught DECIMAL(5,2), launched DATE, crew VARIANT")
+    loads.insert_values(spark, table, [("7", "1.255", "1999-12-31", '{"cook": 2}'), (8, None, None, None)])
+    rows = spark.sql(f"SELECT hull, draught, launched, variant_get(crew, '$.cook', 'int') AS cooks "
+                     f"FROM {table} ORDER BY hull").collect()
+    assert tuple(rows[0]) == (7, decimal.Decimal("1.26"), datetime.date(1999, 12, 31), 2)
+    assert tuple(rows[1]) == (8, None, None, None)
     with pytest.raises(Exception):
-        loads.insert_values(spark, table, [(1, "x", True, "not a date", None, None)])
-    assert spark.table(table).count() == 1
+        loads.insert_values(spark, table, [(9, 1, "soon", None)])
+    assert spark.table(table).count() == 2
+
+
+def test_incremental_load_finds_files_in_known_folders(spark, scratch):
+    ns = _namespace(spark, scratch)
+    stage = f"{scratch}/nested"
+    table = catalog.create_table_ddl(spark, f"{ns}.t", "source_file string, a bigint")
+
+    def run():
+        return load_new_files(spark, table, stage, lambda paths: spark.read.parquet(*paths))
+    for value, name in enumerate(("2024/01", "2024/02", "2024/02")):
+        spark.createDataFrame([(value,)], "a bigint").write.mode("append").parquet(f"{stage}/{name}")
+        assert run() == RunReport(1, 1)
+        assert run() == RunReport(0, 1)
+    assert sorted(tuple(r) for r in spark.table(table).collect()) == [("2024", 0), ("2024", 1), ("2024", 2)]
+
+
+def test_strict_load_refuses_padded_codes(spark, scratch):
+    ns = _namespace(spark, scratch)
+    spark.sql(f"CREATE TABLE {ns}.codes (code VARCHAR(3)) USING parquet LOCATION '{scratch}/codes'")
+    for text, result in (("EUR", (False, 1)), ('"EUR "', (True, 1))):
+        path = f"{scratch}/{len(text)}"
+        spark.createDataFrame([(text,)], "v string").write.text(path)
+        assert loads.strict_csv_load(spark, f"{ns}.codes", path) == result
 
 
 def test_incremental_load_repairs_ledger_after_a_crash(spark, scratch):

@@ -66,16 +66,16 @@ def test_effective_grants_chain_diamond_cycle(spark):
 
 def test_effective_privileges_follow_inheritance(spark):
     from granary.operators.reports import effective_privileges
-    # Roles and privileges made up for the test.
-    grants = spark.createDataFrame([("admin", "loader"), ("admin", "transformer"),
-                                    ("transformer", "reader")], "grantee string, granted string")
-    closure = effective_grants(grants)
+    # A kitchen made up for the test: two shifts share one trainee, and the
+    # cleaner inherits nothing.
+    grants = spark.createDataFrame([("early", "trainee"), ("late", "trainee"), ("early", "oven")],
+                                   "grantee string, granted string")
+    roles = spark.createDataFrame([("cleaner",)], "role string")
     privileges = spark.createDataFrame(
-        [("reader", "usage", "reading_wh"), ("loader", "ownership", "bronze"),
-         ("transformer", "ownership", "silver"), ("reader", "usage", "reading_wh")],
+        [("trainee", "open", "fridge"), ("early", "open", "fridge"), ("cleaner", "lock", "door"),
+         ("oven", "heat", "tray"), ("oven", "heat", "tray")],
         "role string, privilege string, object string")
-    got = sorted(tuple(r) for r in effective_privileges(closure, privileges).collect())
-    assert got == [("admin", "ownership", "bronze"), ("admin", "ownership", "silver"),
-                   ("admin", "usage", "reading_wh"), ("loader", "ownership", "bronze"),
-                   ("reader", "usage", "reading_wh"), ("transformer", "ownership", "silver"),
-                   ("transformer", "usage", "reading_wh")]
+    got = {tuple(r) for r in effective_privileges(effective_grants(grants, roles), privileges).collect()}
+    assert got == {("trainee", "open", "fridge", True), ("early", "open", "fridge", True),
+                   ("late", "open", "fridge", False), ("oven", "heat", "tray", True),
+                   ("early", "heat", "tray", False), ("cleaner", "lock", "door", True)}
