@@ -4,6 +4,7 @@ The model is built once per task by a factory (so weights load once per
 partition, on the executor) and is called on Arrow batches of rows; the
 output column stays aligned with its input rows.  A model is any callable
 taking a list of inputs and returning a list of strings of the same length.
+With an options column, it also takes the list of each row's options.
 """
 
 from __future__ import annotations
@@ -21,16 +22,18 @@ from pyspark.sql.types import StringType, StructField, StructType
 # value, so workers need not have this package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-Model = Callable[[list], list]
+Model = Callable[..., list]
 
 
 def run_model(df: DataFrame, input_col: str, output_col: str,
-              model_factory: Callable[[], Model], batch_size: int = 256) -> DataFrame:
+              model_factory: Callable[[], Model], batch_size: int = 256,
+              options_col: str | None = None) -> DataFrame:
     """Append ``output_col``: the model's answer for each row's ``input_col``.
 
     Rows are processed in batches of at most ``batch_size`` inside each
     task; the input column may be text or any nested value (such as a chat
-    message list).
+    message list).  ``options_col`` names a map column whose values go to the
+    model as a second list, one dict per row (null: empty).
     """
     schema = StructType(df.schema.fields + [StructField(output_col, StringType(), True)])
 
@@ -41,7 +44,11 @@ def run_model(df: DataFrame, input_col: str, output_col: str,
             values = pdf[input_col].tolist()
             for start in range(0, len(values), batch_size):
                 chunk = values[start:start + batch_size]
-                out = list(model(chunk))
+                if options_col is None:
+                    out = list(model(chunk))
+                else:
+                    options = pdf[options_col].iloc[start:start + batch_size]
+                    out = list(model(chunk, [dict(o) if o is not None else {} for o in options]))
                 if len(out) != len(chunk):
                     raise ValueError("model returned a different number of answers")
                 answers.extend(out)
@@ -108,3 +115,17 @@ class LexiconSentiment:
                 score -= sum(w in self.NEGATIVE for w in words)
             out.append("Positive" if score > 0 else "Negative" if score < 0 else "Neutral")
         return out
+
+
+class LastMessage:
+    """Repeats the last message of a chat history; the option ``max_tokens``
+    cuts the reply to that many characters."""
+
+    def __call__(self, histories: list, options: list[dict]) -> list:
+        out = []
+        for messages, chosen in zip(histories, options):
+            last = messages[-1] if messages is not None and len(messages) else None
+            content = last["content"] if isinstance(last, dict) else last and last[1]
+            limit = chosen.get("max_tokens")
+            out.append(content if content is None or limit is None else content[:int(limit)])
+        return out

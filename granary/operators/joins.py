@@ -2,8 +2,12 @@
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import (ArrayType, BinaryType, DecimalType, MapType, StringType, StructType,
+                               VariantType)
 
 
 def spread_null_key(key: Column, spread: Column) -> tuple[Column, Column]:
@@ -27,33 +31,48 @@ def left_join_nullable(left: DataFrame, right: DataFrame, left_key: str, right_k
     return left.join(right, (key == right[right_key]) & guard, how)
 
 
-# Largest dimension, in rows, that is broadcast on purpose.  A few million
-# narrow rows are well within executor memory; anything larger is left to
+# Largest side that is broadcast on purpose.  Anything larger is left to
 # Spark's own size estimate, with a shuffle join (and AQE's skew splitting)
 # beyond it.
 BROADCAST_MAX_ROWS = 2_000_000
+BROADCAST_MAX_BYTES = 256 << 20
 
 
-def broadcastable(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> bool:
-    """Whether ``df`` has at most ``max_rows`` rows: a proven bound before a
-    broadcast.  For a Parquet scan the count comes from file footers."""
-    return df.limit(max_rows + 1).count() <= max_rows
+def _measured(df: DataFrame) -> DataFrame:
+    """One row: the rows of ``df`` and the bytes of their values.  Both are
+    summed in every task first, so no rows move."""
+    fixed, varying = 0, []
+    for field in df.schema.fields:
+        column = F.col(f"`{field.name}`")
+        if isinstance(field.dataType, (StringType, BinaryType)):
+            varying.append(F.octet_length(column))
+        elif isinstance(field.dataType, (ArrayType, MapType, StructType, VariantType)):
+            varying.append(F.octet_length(F.to_json(F.struct(column))))
+        else:
+            fixed += 16 if isinstance(field.dataType, DecimalType) else 8
+    size = sum((F.coalesce(c, F.lit(0)) for c in varying), F.lit(fixed).cast("long"))
+    return df.agg(F.count(F.lit(1)).alias("n"), F.coalesce(F.sum(size), F.lit(0)).alias("bytes"))
 
 
-def small_ones(frames: dict, max_rows: int = BROADCAST_MAX_ROWS) -> frozenset:
-    """The names of the DataFrames with at most ``max_rows`` rows, checked
-    in one Spark job (each side reads at most ``max_rows + 1`` rows)."""
-    counts = None
-    for name, df in frames.items():
-        part = (df.limit(max_rows + 1).agg(F.count(F.lit(1)).alias("n"))
-                .select(F.lit(name).alias("name"), "n"))
-        counts = part if counts is None else counts.unionByName(part)
-    if counts is None:
+def small_ones(frames: dict, max_rows: int = BROADCAST_MAX_ROWS,
+               max_bytes: int = BROADCAST_MAX_BYTES) -> frozenset:
+    """The names of the DataFrames with at most ``max_rows`` rows and
+    ``max_bytes`` bytes, all measured in one Spark job."""
+    if not frames:
         return frozenset()
-    return frozenset(r.name for r in counts.collect() if r.n <= max_rows)
+    sizes = reduce(DataFrame.unionByName,
+                   [_measured(df).withColumn("name", F.lit(name)) for name, df in frames.items()])
+    return frozenset(r.name for r in sizes.collect() if r.n <= max_rows and r.bytes <= max_bytes)
+
+
+def broadcastable(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS,
+                  max_bytes: int = BROADCAST_MAX_BYTES) -> bool:
+    """Whether ``df`` is within both bounds: a proven size before a broadcast."""
+    return bool(small_ones({"it": df}, max_rows, max_bytes))
 
 
-def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
-    """``df`` marked for broadcast when its row count is proven small,
-    otherwise unchanged (Spark then plans a shuffle join)."""
-    return F.broadcast(df) if broadcastable(df, max_rows) else df
+def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS,
+                       max_bytes: int = BROADCAST_MAX_BYTES) -> DataFrame:
+    """``df`` marked for broadcast when its size is proven small, otherwise
+    unchanged (Spark then plans a shuffle join)."""
+    return F.broadcast(df) if broadcastable(df, max_rows, max_bytes) else df

@@ -12,8 +12,9 @@ from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType, StructField, StructType
 
-from granary.session import work_root
+from granary.session import run_dir
 
 DEFAULT_THRESHOLDS = {80: "notify", 100: "suspend", 110: "suspend_immediate"}
 
@@ -29,25 +30,29 @@ def quota_thresholds(usage: DataFrame, quota, thresholds: Mapping[int, str] = DE
     Exact, and safe when one resource-day holds most rows: usage is first
     summed per second (a partial aggregation), running totals are taken
     over those per-second sums, and only the seconds in which a threshold
-    is crossed are opened up row by row.
+    can be crossed are opened up row by row.  Credits may be negative, so a
+    total can pass a threshold and fall back within one second.
     """
     rows = usage.select(F.col(resource).alias("resource"), F.col(ts).alias("ts"),
                         F.coalesce(F.col(credits), F.lit(0)).alias("credits"),
                         F.col(tiebreak).alias("tiebreak"))
     rows = rows.withColumn("day", F.to_date("ts")).withColumn("second", F.date_trunc("second", "ts"))
-    per_second = rows.groupBy("resource", "day", "second").agg(F.sum("credits").alias("spent"))
+    per_second = rows.groupBy("resource", "day", "second").agg(
+        F.sum("credits").alias("spent"), F.sum(F.greatest("credits", F.lit(0))).alias("gained"))
     day = Window.partitionBy("resource", "day").orderBy("second")
     cumulative = per_second.withColumn(
         "after", F.sum("spent").over(day.rowsBetween(Window.unboundedPreceding, 0)))
-    cumulative = cumulative.withColumn("before", F.col("after") - F.col("spent"))
+    cumulative = cumulative.withColumns({
+        "before": F.col("after") - F.col("spent"),
+        "peak": F.max("after").over(day.rowsBetween(Window.unboundedPreceding, -1))})
     levels = F.array(*[F.struct(F.lit(pct).cast("int").alias("threshold_pct"),
                                 F.lit(action).alias("action"),
                                 F.lit(decimal.Decimal(quota) * pct / 100).alias("amount"))
                        for pct, action in sorted(thresholds.items())])
     crossed = cumulative.select(
         "resource", "day", "second", "before",
-        F.inline(F.filter(levels, lambda t: (F.col("before") < t["amount"])
-                          & (t["amount"] <= F.col("after")))))
+        F.inline(F.filter(levels, lambda t: (F.coalesce("peak", F.lit(0)) < t["amount"])
+                          & (t["amount"] <= F.col("before") + F.col("gained")))))
     inside = rows.join(crossed, ["resource", "day", "second"])
     in_second = Window.partitionBy("resource", "day", "second", "threshold_pct") \
         .orderBy("ts", "tiebreak").rowsBetween(Window.unboundedPreceding, 0)
@@ -66,31 +71,31 @@ def effective_grants(grants: DataFrame, roles: DataFrame | None = None,
     once, a diamond yields one pair and a cycle ends with every role on it
     inheriting every other.
 
-    Path doubling (joining the closure with itself) reaches the fixed point
-    in about log2(longest chain) rounds; each round's result is
-    checkpointed to the shared checkpoint folder, so lineage stays short
-    and a lost executor recomputes one round at most.
+    Each round joins the pairs found in the last round with all pairs, which
+    doubles the reach: the fixed point comes after about log2(longest chain)
+    rounds.  Every round writes its new pairs to the shared work folder, so a
+    lost executor recomputes one round at most.
     """
-    work_root(grants.sparkSession)  # checkpoints need the shared folder
+    spark = grants.sparkSession
+    folder = run_dir(spark, "effective_grants")
     edges = grants.select(F.col(grantee).alias("role"),
                           F.col(granted).alias("inherited_role")).distinct()
     all_roles = edges.select("role").union(edges.select(F.col("inherited_role").alias("role")))
     if roles is not None:
         all_roles = all_roles.union(roles.select(F.col(roles.columns[0]).alias("role")))
     all_roles = all_roles.where(F.col("role").isNotNull()).distinct()
-    closure = (edges.union(all_roles.select("role", F.col("role").alias("inherited_role")))
-               .distinct().checkpoint())
-    size = closure.count()
-    for _ in range(max_rounds):
-        left, right = closure.alias("a"), closure.alias("b")
-        step = (left.join(right, F.col("a.inherited_role") == F.col("b.role"))
-                .select(F.col("a.role"), F.col("b.inherited_role")))
-        nxt = closure.union(step).distinct().checkpoint()
-        new_size = nxt.count()
-        closure = nxt
-        if new_size == size:
+    found = edges.union(all_roles.select("role", F.col("role").alias("inherited_role"))).distinct()
+    for number in range(max_rounds):
+        found.write.parquet(f"{folder}/round={number}")
+        known = spark.read.schema(StructType([*found.schema.fields, StructField("round", LongType())])) \
+            .parquet(folder)
+        last = known.where(F.col("round") == number)
+        closure = known.select("role", "inherited_role")
+        if last.isEmpty():
             return closure
-        size = new_size
+        reached = (last.alias("a").join(closure.alias("b"), F.col("a.inherited_role") == F.col("b.role"))
+                   .select("a.role", "b.inherited_role").distinct())
+        found = reached.join(closure, ["role", "inherited_role"], "left_anti")
     raise RuntimeError("role grants did not reach a fixed point")
 
 

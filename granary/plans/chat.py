@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from granary.functions import text
-from granary.operators.inference import (LeadSummary, LexiconSentiment, Model,
+from granary.operators.inference import (LastMessage, LeadSummary, LexiconSentiment, Model,
                                          TemplateCompletion, run_model)
 from granary.session import prepare
 from granary.sources import catalog
@@ -16,17 +16,17 @@ from granary.sources import catalog
 SENTIMENT_INSTRUCTION = "Label the sentiment as Positive, Negative or Neutral."
 
 
-def assemble_histories(conversations: DataFrame, instruction: str) -> DataFrame:
-    """One row per conversation: the system instruction followed by its
+def assemble_histories(conversations: DataFrame, instruction: str | None = None) -> DataFrame:
+    """One row per conversation: the system instruction, if any, and then its
     messages in turn order (ties by role, then text; nulls first), and an
     empty options map.  Repeated identical rows count once."""
     rows = conversations.select("conv_id", "turn", "role", "text").distinct()
     ordered = F.sort_array(F.collect_list(F.struct("turn", "role", "text")))
     system = F.array(text.message(F.lit("system"), F.lit(instruction)))
+    messages = F.transform("turns", lambda m: text.message(m["role"], m["text"]))
     return (rows.groupBy("conv_id").agg(ordered.alias("turns"))
             .select("conv_id",
-                    F.concat(system, F.transform("turns", lambda m: text.message(
-                        m["role"], m["text"]))).alias("messages"),
+                    (F.concat(system, messages) if instruction else messages).alias("messages"),
                     text.empty_options().alias("options")))
 
 
@@ -76,3 +76,26 @@ def menu_item_answer_summaries(spark: SparkSession, data_dir: str,
     """A generated answer per menu item prompt, then a summary of each answer."""
     answers = menu_item_completions(spark, data_dir, model_factory)
     return run_model(answers, "answer", "summary", summarizer_factory)
+
+
+def chat_replies_with_options(spark: SparkSession, data_dir: str,
+                              model_factory: Callable[[], Model] = LastMessage,
+                              max_tokens: int = 12) -> DataFrame:
+    """Each conversation's model reply without options, and one cut short by
+    the option ``max_tokens``."""
+    prepare(spark)
+    histories = assemble_histories(catalog.read_table(spark, data_dir, "conversations"))
+    limit = F.create_map(F.lit("max_tokens"), F.lit(str(max_tokens)))
+    replies = run_model(histories, "messages", "reply", model_factory, options_col="options")
+    short = run_model(replies.withColumn("options", limit), "messages", "short_reply",
+                      model_factory, options_col="options")
+    return short.select("conv_id", "reply", "short_reply")
+
+
+CHAT_REPLIES_WITH_OPTIONS_SQL = """
+WITH c AS (SELECT DISTINCT conv_id, turn, role, text FROM conversations),
+h AS (SELECT conv_id, list(text ORDER BY turn ASC NULLS FIRST, role ASC NULLS FIRST,
+                                         text ASC NULLS FIRST) AS texts
+      FROM c GROUP BY conv_id)
+SELECT conv_id, texts[-1] AS reply, substring(texts[-1], 1, 12) AS short_reply FROM h
+"""

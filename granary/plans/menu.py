@@ -98,7 +98,7 @@ def menu_prices_above_filtered(spark: SparkSession, data_dir: str, floor: int =
     _menu(spark, data_dir)
     scalar.register_price_table_functions(spark, "menu")
     return spark.sql(f"SELECT item, price FROM menu_prices_above({floor}) "
-                     f"WHERE item ILIKE '{pattern}' ORDER BY price DESC")
+                     "WHERE item ILIKE :pattern ORDER BY price DESC", {"pattern": pattern})
 
 
 MENU_PRICES_ABOVE_FILTERED_SQL = """
@@ -368,3 +368,80 @@ SELECT truck_brand_name, count(*) AS nb_items,
        count(*) FILTER (WHERE json_extract_string(e, '$.is_nut_free_flag') = 'Y') AS nb_nut_free
 FROM first_entry GROUP BY ALL
 """
+
+
+def ingredient_demand(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per ingredient: the menu items that list it and the portions sold of them.
+
+    Every ingredient of every metrics entry counts, once per item.  Sales are
+    summed per menu item before they meet the ingredients.
+    """
+    menu = health_value(_menu(spark, data_dir)).select("menu_item_id", "health")
+    entries = menu.select("menu_item_id", F.explode(variant.get(
+        F.col("health"), "$.menu_item_health_metrics", "array<variant>")).alias("entry"))
+    values = entries.select("menu_item_id", F.explode(variant.get(
+        F.col("entry"), "$.ingredients", "array<variant>")).alias("value"))
+    listed = (values.where(variant.type_name(F.col("value")) == "string")
+              .select("menu_item_id", variant.get(F.col("value"), "$", "string").alias("ingredient"))
+              .distinct())
+    sold = (catalog.read_table(spark, data_dir, "order_detail")
+            .select("order_detail_id", "menu_item_id", "quantity").distinct()
+            .groupBy("menu_item_id").agg(F.sum("quantity").alias("sold")))
+    return (listed.join(sold, "menu_item_id", "left").groupBy("ingredient")
+            .agg(F.count(F.lit(1)).alias("nb_items"),
+                 F.coalesce(F.sum("sold"), F.lit(0)).alias("quantity_sold")))
+
+
+INGREDIENT_DEMAND_SQL = """
+WITH parsed AS (
+  SELECT menu_item_id, CASE WHEN json_valid(menu_item_health_metrics_obj)
+                            THEN CAST(menu_item_health_metrics_obj AS JSON) END AS j
+  FROM menu),
+entries AS (
+  SELECT menu_item_id, unnest(json_extract(j, '$.menu_item_health_metrics[*]')) AS e FROM parsed),
+vals AS (SELECT menu_item_id, unnest(json_extract(e, '$.ingredients[*]')) AS v FROM entries),
+listed AS (
+  SELECT DISTINCT menu_item_id, json_extract_string(v, '$') AS ingredient
+  FROM vals WHERE json_type(v) = 'VARCHAR'),
+sold AS (
+  SELECT menu_item_id, sum(quantity) AS sold
+  FROM (SELECT DISTINCT * FROM order_detail) GROUP BY menu_item_id)
+SELECT ingredient, count(*) AS nb_items, CAST(coalesce(sum(sold), 0) AS BIGINT) AS quantity_sold
+FROM listed LEFT JOIN sold USING (menu_item_id) GROUP BY ingredient
+"""
+
+
+def menu_items_bought_together(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per pair of menu items bought in one order: how often, and how much
+    more often than chance (``lift``).
+
+    Equal baskets are counted before they are opened into pairs, so the pairs
+    grow with the different baskets and not with the orders.
+    """
+    prepare(spark)
+    lines = catalog.read_table(spark, data_dir, "order_detail").select("order_id", "menu_item_id")
+    baskets = (lines.groupBy("order_id").agg(F.sort_array(F.collect_set("menu_item_id")).alias("items"))
+               .groupBy("items").agg(F.count(F.lit(1)).alias("n")))
+    first = baskets.select("n", "items", F.explode("items").alias("item_a"))
+    pairs = (first.select("n", "item_a", F.explode(F.filter("items", lambda i: i > F.col("item_a")))
+                          .alias("item_b"))
+             .groupBy("item_a", "item_b").agg(F.sum("n").alias("nb_orders")))
+    orders_with = first.groupBy("item_a").agg(F.sum("n").alias("orders"))
+    a = orders_with.withColumnRenamed("orders", "orders_a")
+    b = orders_with.select(F.col("item_a").alias("item_b"), F.col("orders").alias("orders_b"))
+    chance = F.col("orders_a").cast("double") * F.col("orders_b")
+    return (pairs.join(a, "item_a").join(b, "item_b")
+            .select("item_a", "item_b", "nb_orders",
+                    (F.col("nb_orders").cast("double") * baskets.select(F.sum("n")).scalar() / chance)
+                    .alias("lift")))
+
+
+MENU_ITEMS_BOUGHT_TOGETHER_SQL = """
+WITH b AS (SELECT DISTINCT order_id, menu_item_id AS item FROM order_detail),
+n AS (SELECT item, count(*) AS n FROM b GROUP BY item),
+p AS (SELECT x.item AS item_a, y.item AS item_b, count(*) AS nb_orders
+      FROM b x JOIN b y ON x.order_id = y.order_id AND x.item < y.item GROUP BY ALL)
+SELECT item_a, item_b, nb_orders,
+       CAST(nb_orders AS DOUBLE) * (SELECT count(DISTINCT order_id) FROM b) / (na.n * nb.n) AS lift
+FROM p JOIN n na ON na.item = item_a JOIN n nb ON nb.item = item_b
+"""

@@ -485,24 +485,19 @@ def truck_location_daily_reach(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per truck and day of the order-line view: distinct locations served
     and distinct loyalty members served.
 
-    The two distinct counts are reduced apart -- (truck, day, location) and
-    (truck, day, member) -- and joined on the per-day results, instead of
-    one aggregate expanding every line once per distinct column.  Both
-    branches read the same order-line plan, whose shuffles Spark reuses.
+    Every line gives two visitors of its truck and day, its location and its
+    member.  Distinct visitors are found once and then counted by kind, so the
+    order lines are read and joined only once.
     """
     prepare(spark)
     lines = marts.order_lines(spark, _line_tables(spark, data_dir),
                               columns=["truck_id", "order_ts", "location_id", "customer_id"])
-    day = lines.select("truck_id", F.to_date("order_ts").alias("date"), "location_id",
-                       "customer_id")
-    places = (day.select("truck_id", "date", "location_id").distinct()
-              .groupBy("truck_id", "date").agg(F.count("location_id").alias("nb_locations")))
-    people = (day.where(F.col("customer_id").isNotNull())
-              .select("truck_id", "date", "customer_id").distinct()
-              .groupBy("truck_id", "date").agg(F.count(F.lit(1)).alias("nb_members")))
-    return (places.join(people, ["truck_id", "date"], "left")
-            .select("truck_id", "date", "nb_locations",
-                    F.coalesce("nb_members", F.lit(0)).alias("nb_members")))
+    seen = lines.select(
+        "truck_id", F.to_date("order_ts").alias("date"),
+        F.posexplode(F.array("location_id", "customer_id")).alias("kind", "visitor")).distinct()
+    return seen.groupBy("truck_id", "date").agg(
+        F.count(F.when(F.col("kind") == 0, F.col("visitor"))).alias("nb_locations"),
+        F.count(F.when(F.col("kind") == 1, F.col("visitor"))).alias("nb_members"))
 
 
 TRUCK_LOCATION_DAILY_REACH_SQL = """
@@ -514,3 +509,115 @@ SELECT truck_id, date, count(DISTINCT location_id) AS nb_locations,
        count(DISTINCT customer_id) AS nb_members
 FROM v GROUP BY truck_id, date
 """
+
+
+def member_brand_loyalty(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per loyalty member: total spend, the spend on their favourite brand and
+    its share.  Lines are summed per member and brand before they meet the
+    member table, so a very active member costs a few rows."""
+    prepare(spark)
+    lines = marts.order_lines(spark, _line_tables(spark, data_dir),
+                              columns=["customer_id", "truck_brand_name", "price"])
+    spend = (lines.where(F.col("customer_id").isNotNull())
+             .groupBy("customer_id", "truck_brand_name").agg(F.sum("price").alias("spend")))
+    members = catalog.read_table(spark, data_dir, "customer_loyalty").select("customer_id", "favourite_brand")
+    favourite = F.when(F.col("truck_brand_name") == F.col("favourite_brand"), F.col("spend"))
+    money = "decimal(38,4)"
+    totals = (members.join(spend, "customer_id", "left").groupBy("customer_id", "favourite_brand")
+              .agg(F.coalesce(F.sum("spend"), F.lit(0)).cast(money).alias("total_spend"),
+                   F.coalesce(F.sum(favourite), F.lit(0)).cast(money).alias("favourite_spend")))
+    share = F.col("favourite_spend").cast("double") / F.col("total_spend").cast("double")
+    return totals.withColumn("favourite_share", F.when(
+        F.col("favourite_brand").isNotNull() & (F.col("total_spend") != 0), share))
+
+
+MEMBER_BRAND_LOYALTY_SQL = """
+WITH v AS (
+  SELECT oh.customer_id, m.truck_brand_name AS brand, od.price
+""" + _ORDER_LINES_FROM + """),
+s AS (
+  SELECT c.customer_id, c.favourite_brand,
+         CAST(coalesce(sum(v.price), 0) AS DECIMAL(38,4)) AS total_spend,
+         CAST(coalesce(sum(v.price) FILTER (v.brand = c.favourite_brand), 0) AS DECIMAL(38,4))
+           AS favourite_spend
+  FROM customer_loyalty c LEFT JOIN v ON v.customer_id = c.customer_id GROUP BY ALL)
+SELECT *, CASE WHEN favourite_brand IS NOT NULL AND total_spend <> 0
+               THEN CAST(favourite_spend AS DOUBLE) / CAST(total_spend AS DOUBLE) END AS favourite_share
+FROM s
+"""
+
+
+def lines_with_missing_tables(lines: DataFrame, headers: DataFrame, menu: DataFrame, trucks: DataFrame,
+                              franchises: DataFrame, locations: DataFrame) -> DataFrame:
+    """Distinct sale lines with ``missing_tables``: the tables in which the
+    order-line view finds no match for them; empty for lines it keeps.
+
+    A reference is tested only where the row that holds it exists.  Orders are
+    tested before the lines join them, once for all of their lines.
+    """
+    def known(df: DataFrame, column: str, found: str) -> DataFrame:
+        return broadcast_if_small(df.select(F.col(column), F.lit(True).alias(found)).distinct())
+
+    def missing(found: str, table: str):
+        return F.when(F.col(found).isNull(), F.lit(table))
+
+    owners = broadcast_if_small(trucks.select("truck_id", "franchise_id")
+                                .join(known(franchises, "franchise_id", "has_franchise"),
+                                      "franchise_id", "left")
+                                .select("truck_id", F.lit(True).alias("has_truck"), "has_franchise"))
+    places = known(locations.select(F.col("location_id").cast("double")), "location_id", "has_location")
+    no_franchise = F.when(F.col("has_truck"), missing("has_franchise", "franchise"))
+    orders = (unique_orders(headers, ["truck_id", "location_id"]).join(owners, "truck_id", "left")
+              .join(places, "location_id", "left")
+              .select("order_id", F.array_compact(F.array(
+                  missing("has_truck", "truck"), no_franchise, missing("has_location", "locations")))
+                  .alias("order_misses")))
+    own = F.array_compact(F.array(missing("order_misses", "order_header"), missing("has_item", "menu")))
+    return (unique_lines(lines).join(known(menu, "menu_item_id", "has_item"), "menu_item_id", "left")
+            .join(orders, "order_id", "left")
+            .select(*[lines[c] for c in lines.columns if c not in ("order_id", "menu_item_id")],
+                    "order_id", "menu_item_id",
+                    F.concat(own, F.coalesce("order_misses", F.array().cast("array<string>")))
+                    .alias("missing_tables")))
+
+
+def order_line_quarantine_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Split the sale lines into a table of those the order-line view keeps and
+    one of those it drops, with the reason; return the dropped ones.
+
+    Both tables lie over one partitioned write, so the lines are joined once.
+    """
+    prepare(spark)
+    tables = {n: catalog.read_table(spark, data_dir, n)
+              for n in ("order_detail", "order_header", "menu", "truck", "franchise", "locations")}
+    judged = lines_with_missing_tables(*tables.values())
+    ns = _scratch_namespace(spark, "order_line_quarantine")
+    folder = catalog.new_location(spark, f"{ns}.judged_lines")
+    (judged.withColumn("kept", F.size("missing_tables") == 0)
+     .write.partitionBy("kept").parquet(folder))
+    for name, kept, columns in (("kept_lines", "true", tables["order_detail"].columns),
+                                ("quarantined_lines", "false", judged.columns)):
+        ddl = ", ".join(f"{catalog.quote(c)} {judged.schema[c].dataType.simpleString()}" for c in columns)
+        spark.sql(f"CREATE TABLE {catalog.quote(f'{ns}.{name}')} ({ddl}) USING parquet "
+                  f"LOCATION '{folder}/kept={kept}'")
+    return spark.table(f"{ns}.quarantined_lines").select(
+        "order_detail_id", "order_id", "menu_item_id", "price", "missing_tables")
+
+
+ORDER_LINE_QUARANTINE_SQL = """
+WITH d AS (SELECT DISTINCT * FROM order_detail), h AS (SELECT DISTINCT * FROM order_header),
+r AS (
+  SELECT d.order_detail_id, d.order_id, d.menu_item_id, d.price,
+         list_filter([CASE WHEN h.order_id IS NULL THEN 'order_header' END,
+                      CASE WHEN m.menu_item_id IS NULL THEN 'menu' END,
+                      CASE WHEN h.order_id IS NOT NULL AND t.truck_id IS NULL THEN 'truck' END,
+                      CASE WHEN t.truck_id IS NOT NULL AND f.franchise_id IS NULL THEN 'franchise' END,
+                      CASE WHEN h.order_id IS NOT NULL AND l.location_id IS NULL THEN 'locations' END],
+                     lambda x: x IS NOT NULL) AS missing_tables
+  FROM d LEFT JOIN h ON d.order_id = h.order_id
+    LEFT JOIN menu m ON d.menu_item_id = m.menu_item_id
+    LEFT JOIN truck t ON h.truck_id = t.truck_id
+    LEFT JOIN franchise f ON t.franchise_id = f.franchise_id
+    LEFT JOIN locations l ON h.location_id = CAST(l.location_id AS DOUBLE))
+SELECT * FROM r WHERE len(missing_tables) > 0
+"""

@@ -11,7 +11,7 @@ from __future__ import annotations
 
 import datetime
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import (DateType, DoubleType, LongType,
                                StringType, StructField, StructType)
@@ -111,7 +111,7 @@ def infer_create_load(spark: SparkSession, table: str, stage: str,
 
 def load_csv_with_header(spark: SparkSession, table: str, path: str) -> DataFrame:
     """Load headed CSV (plain or gzip by suffix) by position into ``table``."""
-    return loads.load_csv_by_position(spark, table, path, header=True)
+    return loads.load_csv_by_position(spark, table, path, loads.FileFormat(header=True))
 
 
 def format_counts(tables: dict[str, str], spark: SparkSession) -> DataFrame:
@@ -419,3 +419,45 @@ SELECT start_date_month, start_station_year_code, count(*) AS nb,
        sum(CAST(duration_min AS DECIMAL(38,2))) AS total_minutes
 FROM rentals GROUP BY ALL
 """
+
+
+def station_days(rides: DataFrame) -> DataFrame:
+    """Departures, arrivals, their balance and its running total per station
+    and day.
+
+    Rides are counted per station and day before any ordering, so the running
+    total sorts at most one row a day for the busiest station.
+    """
+    def ends(column: str, departures: int) -> DataFrame:
+        return rides.select(F.col(column).alias("station_code"), F.col("start_date").alias("ride_date"),
+                            F.lit(departures).alias("departure"))
+
+    daily = (ends("start_station_year_code", 1).unionByName(ends("end_station_year_code", 0))
+             .where(F.col("station_code").isNotNull()).groupBy("station_code", "ride_date")
+             .agg(F.sum("departure").alias("departures"),
+                  F.sum(1 - F.col("departure")).alias("arrivals"))
+             .withColumn("net", F.col("arrivals") - F.col("departures")))
+    so_far = Window.partitionBy("station_code").orderBy("ride_date")
+    return daily.withColumn("running_net", F.sum("net").over(so_far))
+
+
+def rentals_gold_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store the rides as a silver table and the stations' days as a gold one."""
+    prepare(spark)
+    work = run_dir(spark, "rentals_gold_job")
+    ns = catalog.create_namespace(spark, f"rentals_{run_token()}", f"{work}/rentals.db")
+    silver = catalog.save_table(catalog.read_table(spark, data_dir, "rentals"), f"{ns}.silver_rides")
+    return catalog.save_table(station_days(silver), f"{ns}.gold_station_days")
+
+
+RENTALS_GOLD_JOB_SQL = """
+WITH ends AS (
+  SELECT start_station_year_code AS station_code, start_date AS ride_date, 1 AS d, 0 AS a FROM rentals
+  UNION ALL SELECT end_station_year_code, start_date, 0, 1 FROM rentals),
+daily AS (
+  SELECT station_code, ride_date, CAST(sum(d) AS BIGINT) AS departures,
+         CAST(sum(a) AS BIGINT) AS arrivals, CAST(sum(a) - sum(d) AS BIGINT) AS net
+  FROM ends WHERE station_code IS NOT NULL GROUP BY ALL)
+SELECT *, CAST(sum(net) OVER (PARTITION BY station_code ORDER BY ride_date) AS BIGINT) AS running_net
+FROM daily
+"""

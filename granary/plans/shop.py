@@ -26,24 +26,28 @@ def load_shop_files(spark: SparkSession, namespace: str, stage: str) -> dict[str
     tables = {}
     for name, ddl in SHOP_TABLES_DDL.items():
         full = catalog.create_table_ddl(spark, f"{namespace}.{name}", ddl)
-        file_cols = [c.strip().split()[0] for c in ddl.split(",")
-                     if c.strip().split()[0] != LOAD_TIME_COLUMN.get(name)]
-        loads.load_csv_columns(spark, full, prefix_glob(stage, name), file_cols, header=True)
+        file_cols = [c for c in spark.table(full).columns if c != LOAD_TIME_COLUMN.get(name)]
+        loads.load_csv_columns(spark, full, prefix_glob(stage, name), file_cols)
         tables[name] = full
     return tables
 
 
-def shop_raw_load(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Stage the shop tables as headed CSV, load them, report rows and the
-    number of distinct load times per table."""
+def _load_staged(spark: SparkSession, data_dir: str, job: str) -> dict[str, str]:
+    """Stage the shop tables as headed CSV and load them into a new namespace."""
     prepare(spark)
-    work = run_dir(spark, "shop_raw_load")
+    work = run_dir(spark, job)
     stage = f"{work}/stage"
     for name in SHOP_TABLES_DDL:
         unload(catalog.read_table(spark, data_dir, name), stage, f"{name}.csv", "csv",
                header="true")
     ns = catalog.create_namespace(spark, f"shop_raw_{run_token()}", f"{work}/shop_raw.db")
-    tables = load_shop_files(spark, ns, stage)
+    return load_shop_files(spark, ns, stage)
+
+
+def shop_raw_load(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load the staged shop files; report rows and the number of distinct load
+    times per table."""
+    tables = _load_staged(spark, data_dir, "shop_raw_load")
     parts = []
     for name, full in tables.items():
         t = spark.table(full)
@@ -94,3 +98,47 @@ SELECT o.id AS order_id, o.user_id, o.order_date, o.status, count(p.id) AS nb_pa
 FROM raw_orders o LEFT JOIN p ON p.orderid = o.id
 GROUP BY ALL
 """
+
+
+def build_shop_marts(spark: SparkSession, tables: dict[str, str]) -> dict[str, str]:
+    """Write the order and customer marts beside the raw tables, and orders
+    without a customer and payments without an order to tables of their own."""
+    customers, orders, payments = (spark.table(tables[n])
+                                   for n in ("raw_customers", "raw_orders", "raw_payment"))
+    namespace = tables["raw_orders"].rpartition(".")[0]
+    made = {n: f"{namespace}.{n}" for n in ("orphaned_orders", "orphaned_payments", "order_mart",
+                                            "customer_mart")}
+    known = orders.join(customers, orders.user_id == customers.id, "left_semi")
+    catalog.save_table(orders.join(customers, orders.user_id == customers.id, "left_anti"),
+                       made["orphaned_orders"])
+    catalog.save_table(payments.distinct().join(orders, payments.orderid == orders.id, "left_anti"),
+                       made["orphaned_payments"])
+    mart = catalog.save_table(order_payment_totals(known, payments), made["order_mart"])
+    per_customer = mart.groupBy("user_id").agg(
+        F.min("order_date").alias("first_order_date"), F.max("order_date").alias("latest_order_date"),
+        F.count(F.lit(1)).alias("orders"), F.sum("amount_paid").alias("amount"))
+    catalog.save_table(
+        customers.join(per_customer, customers.id == per_customer.user_id, "left").select(
+            F.col("id").alias("customer_id"), "first_name", "last_name", "first_order_date",
+            "latest_order_date", F.coalesce("orders", F.lit(0)).alias("nb_orders"),
+            F.coalesce("amount", F.lit(0)).alias("lifetime_amount")), made["customer_mart"])
+    return made
+
+
+def shop_warehouse_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The web-shop job end to end: load the raw files, set orphans aside,
+    build the marts and return one row per customer."""
+    tables = _load_staged(spark, data_dir, "shop_warehouse_job")
+    return spark.table(build_shop_marts(spark, tables)["customer_mart"])
+
+
+SHOP_WAREHOUSE_JOB_SQL = """
+WITH paid AS (
+  SELECT orderid, sum(amount) AS amount
+  FROM (SELECT DISTINCT * FROM raw_payment) WHERE status = 'success' GROUP BY orderid)
+SELECT c.id AS customer_id, c.first_name, c.last_name, min(o.order_date) AS first_order_date,
+       max(o.order_date) AS latest_order_date, count(o.id) AS nb_orders,
+       CAST(coalesce(sum(p.amount), 0) AS BIGINT) AS lifetime_amount
+FROM raw_customers c LEFT JOIN raw_orders o ON o.user_id = c.id LEFT JOIN paid p ON p.orderid = o.id
+GROUP BY c.id, c.first_name, c.last_name
+"""

@@ -10,6 +10,8 @@ depend on whether ANSI mode is on.
 from __future__ import annotations
 
 import re
+from dataclasses import dataclass
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import (DataType, StructField, StructType, StringType,
@@ -66,17 +68,6 @@ def checked_cast(value: Column, dtype: DataType, label: str) -> Column:
                   ).otherwise(converted)
 
 
-def fit(df: DataFrame, target: StructType, checked: bool = True) -> DataFrame:
-    """Project ``df`` (already in target column order) onto the target types."""
-    cols = []
-    for src, f in zip(df.schema.fields, target.fields):
-        c = F.col(f"`{src.name}`")
-        if src.dataType != f.dataType:
-            c = checked_cast(c, f.dataType, f.name) if checked else c.cast(f.dataType)
-        cols.append(c.alias(f.name))
-    return df.select(*cols)
-
-
 def match_by_name(df: DataFrame, target: StructType,
                   case_sensitive: bool = True) -> DataFrame:
     """Reorder and cast file columns onto the target by column name.
@@ -115,6 +106,36 @@ def match_by_name(df: DataFrame, target: StructType,
 
 # ---------------------------------------------------------------- readers
 
+@dataclass(frozen=True)
+class FileFormat:
+    """A named way to write delimited text, defined once and used by any
+    number of unloads and loads (``CREATE FILE FORMAT``).
+
+    Quotes inside quoted text are doubled.  Only unquoted or quoted text equal
+    to ``null_text`` is null; empty text stays empty.  With ``line_breaks``
+    quoted text may span lines, and then each file is read by one task, so
+    stage many files.
+    """
+    delimiter: str = ","
+    header: bool = False
+    quote: str = '"'
+    null_text: str = NULL_MARKER
+    line_breaks: bool = False
+
+    def options(self) -> dict[str, str]:
+        """The settings for Spark's CSV reader."""
+        return {"sep": self.delimiter, "header": str(self.header).lower(), "quote": self.quote,
+                "escape": self.quote, "nullValue": self.null_text,
+                "multiLine": str(self.line_breaks).lower()}
+
+    def unload_options(self) -> dict[str, str]:
+        """The settings for Spark's CSV writer, which has a null text of its own."""
+        options = self.options()
+        if self.null_text == NULL_MARKER:
+            del options["nullValue"]
+        return options
+
+
 def read_csv(spark: SparkSession, path: str, schema: StructType | None = None,
              header: bool = False, strict: bool = True, **options) -> DataFrame:
     """Read CSV files: RFC-4180 quoting, empty unquoted field = null, quoted
@@ -155,13 +176,6 @@ def parse_variants(df: DataFrame, target: StructType) -> DataFrame:
 
 # ---------------------------------------------------------------- loads
 
-def copy_into(spark: SparkSession, table: str, rows: DataFrame) -> int:
-    """Append ``rows`` into ``table`` in one write job and return the
-    table's row count afterwards."""
-    rows.write.insertInto(table)
-    return spark.table(table).count()
-
-
 def load_parquet_by_name(spark: SparkSession, table: str, path: str,
                          case_sensitive: bool = True) -> DataFrame:
     """``COPY INTO table FROM @stage MATCH_BY_COLUMN_NAME = ...``."""
@@ -173,23 +187,24 @@ def load_parquet_by_name(spark: SparkSession, table: str, path: str,
 
 
 def load_csv_by_position(spark: SparkSession, table: str, path: str,
-                         header: bool = False) -> DataFrame:
+                         file_format: FileFormat = FileFormat()) -> DataFrame:
     """``COPY INTO table FROM @stage/prefix``: CSV fields by position into the
     table's columns and types; JSON cells become semi-structured values."""
     target = spark.table(table).schema
-    raw = read_csv(spark, path, text_schema(target), header=header)
+    raw = read_csv(spark, path, text_schema(target), **file_format.options())
     raw.transform(lambda d: parse_variants(d, target)).write.insertInto(table)
     return spark.table(table)
 
 
 def load_csv_columns(spark: SparkSession, table: str, path: str,
-                     columns: list[str], header: bool = True) -> DataFrame:
+                     columns: list[str],
+                     file_format: FileFormat = FileFormat(header=True)) -> DataFrame:
     """``COPY INTO t (c1, c2, ...) FROM file``: the file's fields fill the
     listed columns; other columns take their declared ``DEFAULT``."""
     target = spark.table(table).schema
     by_name = {f.name: f for f in target.fields}
     read_schema = StructType([StructField(c, by_name[c].dataType, True) for c in columns])
-    raw = read_csv(spark, path, read_schema, header=header)
+    raw = read_csv(spark, path, read_schema, **file_format.options())
     view = f"_load_{abs(hash((table, path))) % 10**9}"
     raw.createOrReplaceTempView(view)
     col_list = ", ".join(catalog.quote(c) for c in columns)
@@ -199,14 +214,20 @@ def load_csv_columns(spark: SparkSession, table: str, path: str,
     return spark.table(table)
 
 
-def insert_values(spark: SparkSession, name: str, rows: list[tuple]) -> DataFrame:
-    """``INSERT INTO t VALUES (...)``: literal rows coerced to the table's
-    declared types (text such as '2024-01-01' becomes a date; JSON text
-    becomes a semi-structured value).  A value that cannot be coerced fails
-    the insert and the table is left as it was."""
+def insert_values(spark: SparkSession, name: str, rows: list[tuple],
+                  columns: list[str] | None = None) -> DataFrame:
+    """``INSERT INTO t [(columns)] VALUES (...)``: literal rows coerced to the
+    table's declared types (text such as '2024-01-01' becomes a date; JSON text
+    becomes a semi-structured value).  Columns left out of ``columns`` are
+    null.  A value that cannot be coerced fails the insert and the table is
+    left as it was."""
     target = spark.table(name).schema
     text = StructType([StructField(f.name, StringType(), True) for f in target.fields])
-    as_text = [tuple(None if v is None else str(v) for v in row) for row in rows]
+    named = [dict(zip(columns or target.names, row, strict=True)) for row in rows]
+    if unknown := set(columns or []) - set(target.names):
+        raise LoadError(f"{name} has no column {', '.join(sorted(unknown))}")
+    as_text = [tuple(None if row.get(c) is None else str(row[c]) for c in target.names)
+               for row in named]
     literal = spark.createDataFrame(as_text, text)
     cols = []
     for f in target.fields:

@@ -257,3 +257,25 @@ def test_header_only_file_loads_no_rows(spark, scratch):
     rows = loads.read_csv(spark, path, spark.createDataFrame([], "id bigint, name string").schema,
                           header=True)
     assert rows.count() == 0
+
+
+def test_named_format_keeps_awkward_text(spark, scratch):
+    """Text made up to upset a semicolon-separated file comes back unchanged."""
+    partner = loads.FileFormat(delimiter=";", header=True, null_text="\\N", line_breaks=True)
+    rows = [(1, " a;b "), (2, 'say "hi"'), (3, "back\\slash\\"), (4, "two\nlines"), (5, ""), (6, None),
+            (7, "\\N "), (8, '";"'), (9, "\\\""), (10, "one\r\ntwo")]
+    df = spark.createDataFrame(rows, "k int, t string")
+    unload(df, f"{scratch}/stage", "odd.csv", "csv", files=3, **partner.unload_options())
+    ns = catalog.create_namespace(spark, f"odd_{run_token()}", f"{scratch}/odd.db")
+    table = catalog.create_table(spark, f"{ns}.odd", df.schema)
+    back = loads.load_csv_by_position(spark, table, f"{scratch}/stage/odd*", partner)
+    assert sorted(map(tuple, back.collect())) == rows
+
+
+def test_insert_with_a_column_list(spark, scratch):
+    ns = catalog.create_namespace(spark, f"some_{run_token()}", f"{scratch}/some.db")
+    table = catalog.create_table_ddl(spark, f"{ns}.t", "a INT, b DATE, c STRING")
+    got = loads.insert_values(spark, table, [("2024-05-06", "7")], ["b", "a"]).collect()
+    assert [(r.a, str(r.b), r.c) for r in got] == [(7, "2024-05-06", None)]
+    with pytest.raises(loads.LoadError):
+        loads.insert_values(spark, table, [(1,)], ["d"])

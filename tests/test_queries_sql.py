@@ -9,6 +9,7 @@ import pytest
 
 from compare import diff, duck, duck_rows, spark_rows
 from granary.plans import chat, menu, orders, pos, rentals, shop, trucks
+from granary.streaming import totals
 
 CASES = [
     (rentals.rentals_monthly_rollup, rentals.MONTHLY_ROLLUP_SQL),
@@ -68,6 +69,17 @@ CASES = [
     (menu.menu_health_flag_counts, menu.MENU_HEALTH_FLAG_COUNTS_SQL),
     (orders.loyalty_member_order_gaps, orders.LOYALTY_MEMBER_ORDER_GAPS_SQL),
     (orders.truck_location_daily_reach, orders.TRUCK_LOCATION_DAILY_REACH_SQL),
+    (orders.member_brand_loyalty, orders.MEMBER_BRAND_LOYALTY_SQL),
+    (orders.order_line_quarantine_job, orders.ORDER_LINE_QUARANTINE_SQL),
+    (shop.shop_warehouse_job, shop.SHOP_WAREHOUSE_JOB_SQL),
+    (rentals.rentals_gold_job, rentals.RENTALS_GOLD_JOB_SQL),
+    (totals.truck_hourly_sales_stream, totals.TRUCK_HOURLY_SALES_SQL),
+    (pos.semicolon_export_load, pos.SEMICOLON_EXPORT_LOAD_SQL),
+    (chat.chat_replies_with_options, chat.CHAT_REPLIES_WITH_OPTIONS_SQL),
+    (trucks.truck_insert_literals, trucks.TRUCK_INSERT_LITERALS_SQL),
+    (trucks.city_order_density, trucks.CITY_ORDER_DENSITY_SQL),
+    (menu.ingredient_demand, menu.INGREDIENT_DEMAND_SQL),
+    (menu.menu_items_bought_together, menu.MENU_ITEMS_BOUGHT_TOGETHER_SQL),
 ]
 
 
@@ -82,7 +94,18 @@ ODD_CASES = [c for c in CASES if c[0] in (
     orders.order_total_reconcile, orders.orders_without_member, orders.served_delay_seconds,
     menu.menu_variant_typeof, menu.menu_first_ingredient, menu.menu_health_fields,
     shop.shop_order_payment_totals, pos.pos_raw_csv_load, chat.chat_history_assemble,
-    rentals.rentals_three_format_reconcile)]
+    rentals.rentals_three_format_reconcile,
+    orders.member_brand_loyalty,
+    orders.order_line_quarantine_job,
+    shop.shop_warehouse_job,
+    rentals.rentals_gold_job,
+    totals.truck_hourly_sales_stream,
+    pos.semicolon_export_load,
+    chat.chat_replies_with_options,
+    trucks.truck_insert_literals,
+    trucks.city_order_density,
+    menu.ingredient_demand,
+    menu.menu_items_bought_together)]
 
 
 @pytest.mark.parametrize("query,sql", ODD_CASES, ids=[c[0].__name__ for c in ODD_CASES])

@@ -79,3 +79,14 @@ def test_effective_privileges_follow_inheritance(spark):
     assert got == {("trainee", "open", "fridge", True), ("early", "open", "fridge", True),
                    ("late", "open", "fridge", False), ("oven", "heat", "tray", True),
                    ("early", "heat", "tray", False), ("cleaner", "lock", "door", True)}
+
+
+def test_quota_crossed_inside_a_second_that_ends_below_it(spark):
+    """Refunds within a second do not hide that the quota was reached."""
+    rows = [(1, "2024-01-01 08:00:00.1", 90), (2, "2024-01-01 08:00:00.5", -50),
+            (3, "2024-01-01 09:00:00", 50), (4, "2024-01-01 10:00:00", 20)]
+    usage = spark.createDataFrame(rows, "event_id int, at string, credits int").selectExpr(
+        "'press' AS resource", "to_timestamp_ntz(at) AS ts", "credits", "event_id")
+    got = {(r.threshold_pct, str(r.reached_at)) for r in quota_thresholds(usage, 100).collect()}
+    assert got == {(80, "2024-01-01 08:00:00.100000"), (100, "2024-01-01 10:00:00"),
+                   (110, "2024-01-01 10:00:00")}
