@@ -42,3 +42,11 @@ def test_narrow_views_read_only_needed_columns(spark, small_dir):
     assert header_scan and all("order_tax_amount" not in s for s in header_scan)
     rollup = _plan(rentals.rentals_monthly_rollup(spark, small_dir))
     assert "ReadSchema: struct<start_date_month:date,start_date:date>" in rollup
+
+
+def test_published_view_reads_only_what_a_query_needs(spark, small_dir):
+    cities = orders.analytics_orders_view(spark, small_dir).select("primary_city").distinct()
+    read = re.findall(r"ReadSchema: struct<([^>]*)>", _plan(cities))
+    columns = {field.split(":")[0] for schema in read for field in schema.split(",")}
+    assert columns == {"order_detail_id", "order_id", "menu_item_id", "truck_id", "location_id",
+                       "customer_id", "primary_city", "franchise_id"}
