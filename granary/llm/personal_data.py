@@ -20,11 +20,13 @@ from granary.llm.tables import stored
 
 # A match can only begin where a run of its first characters begins or where
 # the last match ended, so the search skips other places in long runs.
+# Repeated groups are possessive: others recurse once per repetition and
+# overflow the stack on a long run.
 _RUN = r"(?:(?<![{0}])|\G)"
 STRICT = {
-    "email": _RUN.format(r"A-Za-z0-9._%+-") + r"[A-Za-z0-9._%+-]++@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+",
+    "email": _RUN.format(r"A-Za-z0-9._%+-") + r"[A-Za-z0-9._%+-]++@[A-Za-z0-9-]++(\.[A-Za-z0-9-]++)++",
     "ip": _RUN.format("0-9") + r"[0-9]++(\.[0-9]++)(\.[0-9]++)(\.[0-9]+)",
-    "card": r"[0-9]([\x20-]?[0-9])+",
+    "card": r"[0-9]([\x20-]?[0-9])++",
     "phone": r"\+[0-9][\x20().0-9-]+[0-9]",
 }
 LOOSE = {
@@ -32,6 +34,7 @@ LOOSE = {
     "number": r"\+?[(0-9][0-9().,/\x20-]{5,40}[0-9]",
 }
 CUES = r"(?i)(mail|contact|tel|phone|call|mobil|fax|card|visa|iban|account|passport|addr|\bip)\W*$"
+BLOCK = 256          # spans that are searched together
 PRECISION = 0.95     # share of confirmed candidates from which others are reported
 FEATURES = ("loose", "digits", "others", "plus", "dots", "groups", "cue")
 
@@ -70,10 +73,25 @@ def _count(value: Column, pattern: str, most: int) -> Column:
     return F.least(F.char_length(F.regexp_replace(value, pattern, "")), F.lit(most))
 
 
+def _in_blocks(spans: Column) -> Column:
+    """Spans in order, in blocks with their common start and end.
+
+    A search for overlaps skips whole blocks, so that a text with very many
+    spans, such as a server log, stays cheap.
+    """
+    ordered, last = F.array_sort(spans), F.floor(F.size(spans) / BLOCK).cast("int")
+    blocks = F.transform(F.sequence(F.lit(0), last), lambda i: F.slice(ordered, i * BLOCK + 1, F.lit(BLOCK)))
+    return F.transform(blocks, lambda b: F.struct(
+        F.array_min(b["start"]).alias("start"), F.array_max(b["end"]).alias("end"), b.alias("spans")))
+
+
 def _candidate(match: Column, number: int, strict: Column) -> Column:
-    """A loose match with whole-number features, and whether strict ones confirm it."""
+    """A loose match with whole-number features, and whether strict ones, in blocks, confirm it."""
     value = match["value"]
-    overlaps = F.exists(strict, lambda s: (s["start"] < match["end"]) & (match["start"] < s["end"]))
+
+    def meets(s: Column) -> Column:
+        return (s["start"] < match["end"]) & (match["start"] < s["end"])
+    overlaps = F.exists(strict, lambda b: F.coalesce(meets(b), F.lit(False)) & F.exists(b["spans"], meets))
     return F.struct(
         match["start"].alias("start"), match["end"].alias("end"), overlaps.alias("confirmed"),
         F.lit(number).alias("loose"), _count(value, "[^0-9]", 20).alias("digits"),
@@ -84,7 +102,7 @@ def _candidate(match: Column, number: int, strict: Column) -> Column:
 
 
 def _proposals(number: int, kind: str) -> Column:
-    return F.transform(kind, lambda m: _candidate(m, number, F.col("base")))
+    return F.transform(kind, lambda m: _candidate(m, number, F.col("blocks")))
 
 
 def find_candidates(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
@@ -96,6 +114,7 @@ def find_candidates(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
     found = with_matches(texts, "text", STRICT | LOOSE, only).drop("text")
     strict = [_strict_spans(rank, kind) for rank, kind in enumerate(STRICT)]
     based = found.select("id", F.concat(*strict).alias("base"), *LOOSE)
+    based = based.select("*", _in_blocks(F.col("base")).alias("blocks"))
     proposed = [_proposals(number, kind) for number, kind in enumerate(LOOSE)]
     return based.select("id", "base", F.concat(*proposed).alias("candidates"))
 

@@ -23,9 +23,11 @@ def running_sums(values: Column) -> Column:
     last = F.floor((F.greatest(F.size(values), F.lit(1)) - 1) / CHUNK).cast("int")
     chunks = F.transform(F.sequence(F.lit(0), last), lambda c: F.slice(values, c * CHUNK + 1, F.lit(CHUNK)))
     sums = F.transform(chunks, _running)
-    before = F.concat(F.array(F.lit(0)), _running(F.transform(
-        sums, lambda s: F.coalesce(F.try_element_at(s, F.lit(-1)), F.lit(0)))))
-    return F.flatten(F.transform(sums, lambda s, i: F.transform(s, lambda x: x + F.get(before, i))))
+    # Both arrays are arguments and not used inside the function, which would
+    # work them out again for every element.
+    ends = _running(F.transform(sums, lambda s: F.coalesce(F.try_element_at(s, F.lit(-1)), F.lit(0))))
+    return F.flatten(F.zip_with(sums, ends, lambda s, end: F.transform(
+        s, lambda x: x + end - F.try_element_at(s, F.lit(-1)))))
 
 
 def with_matches(df: DataFrame, text: str, patterns: dict[str, str], only: dict[str, Column]) -> DataFrame:

@@ -243,6 +243,14 @@ def test_personal_data(spark, none):
     assert {r.doc_id: r.text for r in clean} == {2: "", 3: None, 7: "é😀 [email] 12345678901234567890123"}
 
 
+def test_personal_data_in_long_texts_of_many_matches(spark):
+    log = "".join(f"10.0.{i % 256}.7 took {i:07d}\n" for i in range(20_000))
+    rows = ["1" * 200_000, "x@y" + ".c" * 100_000, "+1" + " 2" * 100_000, log]
+    got = [r[1:5] for r in personal_data.personal_data_digest(
+        spark.createDataFrame([*enumerate(rows)], "doc_id long, text string")).orderBy("doc_id").collect()]
+    assert got == [(0, 0, 0, 0), (1, 0, 0, 0), (0, 0, 0, 0), (0, 20_000, 0, 0)]
+
+
 def test_boosted_trees_find_an_interaction():
     cells = [boosting.Cell((a, b), 50.0 * (a != b), 50.0 * (a == b)) for a in (0, 1) for b in (0, 1)]
     cells[0] = boosting.Cell((0, 0), 0.0, 80.0)
