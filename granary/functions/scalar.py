@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import sys
 
+import numpy as np
 import pandas as pd
 from pyspark import cloudpickle
 from pyspark.sql import Column, SparkSession
@@ -91,12 +92,9 @@ def register_winsorize(spark: SparkSession) -> None:
 @F.pandas_udf(WHOLE)
 def winsorize_batch(value: pd.Series, up_bound: pd.Series, low_bound: pd.Series) -> pd.Series:
     """The same rule over Arrow batches, for registering a Python handler."""
-    def clamp(v, up, low):
-        if v is None or pd.isna(v):
-            return None
-        if up is not None and not pd.isna(up) and v > up:
-            return up
-        if low is not None and not pd.isna(low) and v < low:
-            return low
-        return v
-    return pd.Series([clamp(*t) for t in zip(value, up_bound, low_bound)], dtype=object)
+    def exceeds(a: np.ndarray, b: np.ndarray) -> np.ndarray:
+        out = ~(pd.isna(a) | pd.isna(b))
+        out[out] = a[out] > b[out]
+        return out
+    v, up, low = (x.to_numpy(dtype=object) for x in (value, up_bound, low_bound))
+    return pd.Series(np.where(exceeds(v, up), up, np.where(exceeds(low, v), low, v)), dtype=object)

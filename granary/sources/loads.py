@@ -255,7 +255,7 @@ def strict_csv_load(spark: SparkSession, table: str, path: str) -> tuple[bool, i
     for column in spark.sql(f"DESCRIBE TABLE {catalog.quote(table)}").collect():
         if size := re.fullmatch(r"(?:var)?char\((\d+)\)", column.data_type or ""):
             value = F.col(catalog.quote(column.col_name))
-            too_long = F.raise_error(F.lit(f"EXCEED_LIMIT_LENGTH: {column.col_name}")).cast("string")
+            too_long = F.raise_error(F.lit(f"[EXCEED_LIMIT_LENGTH] {column.col_name}")).cast("string")
             raw = raw.withColumn(column.col_name, F.when(F.char_length(value) > int(size[1]), too_long)
                                  .otherwise(value))
     try:
@@ -268,9 +268,15 @@ def strict_csv_load(spark: SparkSession, table: str, path: str) -> tuple[bool, i
     return failed, spark.table(table).count()
 
 
+# Spark's names for records and values that do not fit the table.
+DATA_ERRORS = {"EXCEED_LIMIT_LENGTH", "MALFORMED_RECORD_IN_PARSING", "MALFORMED_CSV_RECORD",
+               "CAST_INVALID_INPUT", "CAST_OVERFLOW", "CAST_OVERFLOW_IN_TABLE_INSERT",
+               "NUMERIC_VALUE_OUT_OF_RANGE", "CANNOT_PARSE_TIMESTAMP", "INCONSISTENT_BEHAVIOR_CROSS_VERSION"}
+
+
 def _is_data_error(exc: Exception) -> bool:
-    text = str(exc)
-    markers = ("EXCEED_LIMIT_LENGTH", "char/varchar", "MALFORMED", "Malformed",
-               "CAST_INVALID_INPUT", "NUMBER_FORMAT", "FAILFAST", "cannot load",
-               "CANNOT_PARSE", "DATETIME", "Exceeds")
-    return any(m in text for m in markers)
+    """Whether an error, or one that caused it, has a condition in ``DATA_ERRORS``.
+
+    Spark opens every message with its condition, as in ``[NAME.DETAIL]``.
+    """
+    return not DATA_ERRORS.isdisjoint(re.findall(r"\[([A-Z_]+)(?:\.[A-Z_.]+)?\]", str(exc)))
