@@ -117,3 +117,11 @@ def test_truck_age_defaults_to_the_current_year(spark):
                                    "truck_id bigint, year bigint, make string, model string")
     ages = {r.truck_id: r.truck_age for r in truck_ages(trucks).collect()}
     assert ages == {1: datetime.date.today().year - 2000, 2: None}
+
+
+def test_type_of_a_whole_decimal(spark):
+    df = spark.sql("SELECT CAST(1 AS DECIMAL(38,4)) AS cost, '12345678901234567890' AS long, '1' AS short")
+    names = df.select(variant.type_name(F.col("cost").cast("variant")),
+                      variant.type_name(variant.parse(F.col("long"))),
+                      variant.type_name(variant.parse(F.col("short")))).first()
+    assert tuple(names) == ("decimal", "integer", "integer")
