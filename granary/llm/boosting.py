@@ -82,16 +82,30 @@ def _scaled(tree: Tree, rate: float) -> Tree:
     return Tree(tree.value * rate, tree.feature, tree.limit, left, right)
 
 
-def threshold(trees: list[Tree], cells: list[Cell], precision: float) -> float:
-    """The lowest score from which at least ``precision`` of ``cells`` are ``yes``."""
-    best, yes, total = float("inf"), 0.0, 0.0
+def _by_score(trees: list[Tree], cells: list[Cell]) -> list[tuple[float, float, float]]:
+    """(score, yes, total) from the highest score down, counts running."""
     by_score: dict[float, list[float]] = {}
     for cell in cells:
         at = by_score.setdefault(sum(t.score(cell.features) for t in trees), [0.0, 0.0])
         at[0] += cell.yes
         at[1] += cell.yes + cell.no
+    out, yes, total = [], 0.0, 0.0
     for score in sorted(by_score, reverse=True):
         yes, total = yes + by_score[score][0], total + by_score[score][1]
-        if yes >= precision * total:
-            best = score
-    return best - 1e-9
+        out.append((score, yes, total))
+    return out
+
+
+def threshold(trees: list[Tree], cells: list[Cell], precision: float) -> float:
+    """The lowest score from which at least ``precision`` of ``cells`` are ``yes``."""
+    fitting = [score for score, yes, total in _by_score(trees, cells) if yes >= precision * total]
+    return min(fitting, default=float("inf")) - 1e-9
+
+
+def confirmed_share(trees: list[Tree], cells: list[Cell], part: float) -> float:
+    """The share of ``yes`` among the best scores that hold at least ``part`` of all ``yes``.
+
+    Where ``no`` means unlabelled, this estimates how many of the true ones are labelled.
+    """
+    running = _by_score(trees, cells)
+    return max((yes / total for _, yes, total in running if yes and yes >= part * running[-1][1]), default=0.0)

@@ -2,19 +2,23 @@
 
 Strict patterns with their checks (number ranges, check digits) always count.
 Loose patterns propose further spans that overlap them or fail their checks.
-Boosted trees judge these by format and context.  They learn from the corpus
-itself, where a candidate that a strict pattern confirms is an example of
-personal data; what the strict checks tested is not shown to the trees.  A
-candidate is reported from the score at which, on candidates set aside, the
-wanted share was confirmed.  Everything runs as Spark column expressions.
+Boosted trees judge these by format.  They learn from the corpus itself, where
+a candidate that a strict pattern confirms is an example of its kind and any
+other that could be of that kind is unlabelled: it may be personal data that
+the pattern misses, such as a phone number without its country code.  So the
+trees see neither country codes nor exact digit counts, and a format is judged
+by how its confirmed share compares with that of the surest formats, not by
+the share itself.  Everything runs as Spark column expressions.
 """
 
 from __future__ import annotations
 
+from collections import Counter
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from granary.llm.boosting import Cell, Tree, boost, threshold
+from granary.llm.boosting import Cell, Tree, boost, confirmed_share, threshold
 from granary.llm.spans import joined, with_matches
 from granary.llm.tables import stored
 
@@ -35,8 +39,13 @@ LOOSE = {
 }
 CUES = r"(?i)(mail|contact|tel|phone|call|mobil|fax|card|visa|iban|account|passport|addr|\bip)\W*$"
 BLOCK = 256          # spans that are searched together
-PRECISION = 0.95     # share of confirmed candidates from which others are reported
-FEATURES = ("loose", "digits", "others", "plus", "dots", "groups", "cue")
+PRECISION = 0.95     # share of personal data, as estimated, from which candidates are reported
+# Per candidates without and with a cue before them: the part of the confirmed
+# ones that makes up the surest formats, and the confirmed share these need.  A
+# cue is evidence by itself; without one, a common format may be chance.
+SUREST = {False: (0.5, 0.2), True: (0.9, 0.0)}
+FEATURES = ("size", "others", "marks", "dots", "groups", "last")
+COUNTRY = r"^\+([0-9]{1,3}(?![0-9])[\x20.-]*)?"
 
 
 def _digits(value: Column) -> Column:
@@ -85,20 +94,38 @@ def _in_blocks(spans: Column) -> Column:
         F.array_min(b["start"]).alias("start"), F.array_max(b["end"]).alias("end"), b.alias("spans")))
 
 
+def _possible(loose: str, value: Column, cue: Column) -> Column:
+    """The ranks of the strict kinds that a loose match could be."""
+    if loose == "address":
+        return F.array(F.lit(0))
+    n = F.char_length(_digits(value))
+    # National numbers are shorter.  A bare run of digits looks like any number.
+    phone = n.between(7, 15) & (cue | value.rlike("[^0-9]"))
+    tests = {"ip": _passes("ip", value), "card": _passes("card", value), "phone": phone}
+    return F.array_compact(F.array(*[F.when(tests[kind], rank) for rank, kind in enumerate(STRICT) if kind in tests]))
+
+
 def _candidate(match: Column, number: int, strict: Column) -> Column:
-    """A loose match with whole-number features, and whether strict ones, in blocks, confirm it."""
-    value = match["value"]
+    """A loose match with whole-number features, and the kinds it is or could be.
+
+    ``confirmed`` is the rank of a strict span, from those in blocks, that it overlaps.
+    """
+    value, cue = match["value"], match["before"].rlike(CUES)
+    bare = F.regexp_replace(value, COUNTRY, "")
 
     def meets(s: Column) -> Column:
         return (s["start"] < match["end"]) & (match["start"] < s["end"])
-    overlaps = F.exists(strict, lambda b: F.coalesce(meets(b), F.lit(False)) & F.exists(b["spans"], meets))
+    near = F.filter(strict, lambda b: F.coalesce(meets(b), F.lit(False)))
+    ranks = F.flatten(F.transform(near, lambda b: F.transform(F.filter(b["spans"], meets), lambda s: s["rank"])))
+    confirmed = F.array_min(ranks)
     return F.struct(
-        match["start"].alias("start"), match["end"].alias("end"), overlaps.alias("confirmed"),
-        F.lit(number).alias("loose"), _count(value, "[^0-9]", 20).alias("digits"),
-        _count(value, "[0-9]", 8).alias("others"), value.startswith("+").cast("int").alias("plus"),
-        _count(value, "[^.]", 4).alias("dots"),
-        F.least(F.size(F.split(value, "[^0-9]+")), F.lit(6)).alias("groups"),
-        match["before"].rlike(CUES).cast("int").alias("cue"))
+        match["start"].alias("start"), match["end"].alias("end"), F.lit(number).alias("loose"),
+        confirmed.alias("confirmed"), _possible([*LOOSE][number], value, cue).alias("possible"), cue.alias("cue"),
+        F.floor(_count(bare, "[^0-9]", 20) / 3).cast("int").alias("size"),
+        _count(bare, "[0-9]", 8).alias("others"), _count(bare, "[^,/]", 2).alias("marks"),
+        _count(bare, "[^.]", 4).alias("dots"),
+        F.least(F.size(F.split(bare, "[^0-9]+")), F.lit(6)).alias("groups"),
+        F.char_length(F.regexp_extract(bare, "[0-9]{0,5}$", 0)).alias("last"))
 
 
 def _proposals(number: int, kind: str) -> Column:
@@ -119,20 +146,40 @@ def find_candidates(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
     return based.select("id", "base", F.concat(*proposed).alias("candidates"))
 
 
-def learn_candidates(found: DataFrame) -> tuple[list[Tree], float]:
-    """Boosted trees and their threshold, from counts over all candidates.
+def learn_candidates(found: DataFrame) -> dict[int, tuple[list[Tree], dict[bool, float]]]:
+    """Per strict kind, by rank: boosted trees and their thresholds without and with a cue.
 
     The driver gets one count per combination of features, whose ranges are fixed.
     """
     rows = found.select((F.pmod(F.xxhash64("id"), F.lit(3)) == 0).alias("aside"), F.explode("candidates").alias("c"))
-    names = ["aside", *FEATURES]
-    counts = (rows.select("aside", "c.*").groupBy(*names)
-              .agg(F.count_if("confirmed").alias("yes"), F.count_if(~F.col("confirmed")).alias("no")).collect())
-    cells: dict[bool, list[Cell]] = {False: [], True: []}
-    for row in counts:
-        cells[row["aside"]].append(Cell(tuple(row[f] for f in FEATURES), row["yes"], row["no"]))
-    trees = boost(cells[False])
-    return trees, threshold(trees, cells[True], PRECISION)
+    names = ["aside", "loose", "confirmed", "possible", "cue", *FEATURES]
+    counts = rows.select("aside", "c.*").groupBy(*names).count().collect()
+    learned = {}
+    for rank in range(len(STRICT)):
+        loose = 0 if rank == 0 else 1
+        yes: dict[bool, Counter] = {False: Counter(), True: Counter()}
+        no: dict[tuple[bool, bool], Counter] = {(a, c): Counter() for a in yes for c in yes}
+        for row in counts:
+            features = tuple(row[f] for f in FEATURES)
+            if row["loose"] == loose and row["confirmed"] == rank:
+                yes[row["aside"]][features] += row["count"]
+            elif row["loose"] == loose and row["confirmed"] is None and rank in row["possible"]:
+                no[row["aside"], row["cue"]][features] += row["count"]
+        if not yes[False] or not yes[True]:
+            continue
+        trees = boost(_cells(yes[False], no[False, False] + no[False, True]))
+        limits = {}
+        for cue, (part, least) in SUREST.items():
+            # Confirmed ones are examples of their format with or without a cue.
+            cells = _cells(yes[True], no[True, cue])
+            share = confirmed_share(trees, cells, part)
+            limits[cue] = threshold(trees, cells, PRECISION * share) if share >= least else float("inf")
+        learned[rank] = trees, limits
+    return learned
+
+
+def _cells(yes: Counter, no: Counter) -> list[Cell]:
+    return [Cell(f, yes[f], no[f]) for f in sorted({*yes, *no})]
 
 
 def personal_spans(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -143,11 +190,15 @@ def personal_spans(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     Null and empty texts have none.
     """
     found = stored(find_candidates(docs, id_col, text_col), "candidates")
-    trees, limit = learn_candidates(found)
+    learned = learn_candidates(found)
 
     def chosen(c: Column) -> Column:
-        score = sum((t.column(lambda f: c[FEATURES[f]]) for t in trees[1:]), F.lit(trees[0].value))
-        return ~c["confirmed"] & (score >= limit)
+        out = F.lit(False)
+        for rank, (trees, limits) in learned.items():
+            score = sum((t.column(lambda f: c[FEATURES[f]]) for t in trees[1:]), F.lit(trees[0].value))
+            limit = F.when(c["cue"], limits[True]).otherwise(limits[False])
+            out = out | (F.array_contains(c["possible"], rank) & (score >= limit))
+        return c["confirmed"].isNull() & out
     names = F.array(*map(F.lit, LOOSE))
     added = F.transform(F.filter("candidates", chosen), lambda c: F.struct(
         c["start"].alias("start"), (c["loose"] + len(STRICT)).alias("rank"),

@@ -251,6 +251,25 @@ def test_personal_data_in_long_texts_of_many_matches(spark):
     assert got == [(0, 0, 0, 0), (1, 0, 0, 0), (0, 0, 0, 0), (0, 20_000, 0, 0)]
 
 
+def test_phone_numbers_without_country_code(spark):
+    rng = random.Random(3)
+
+    def digits(n: int) -> str:
+        return "".join(rng.choices("23456789", k=n))
+    # Made-up phone numbers, most of them national, and ordinary numbers.
+    for national in (60, 600):
+        phones = [f"Tel. ({digits(3)}) {digits(3)}-{digits(4)}" for _ in range(national)]
+        others = [x for _ in range(100) for x in (
+            f"about +1 ({digits(3)}) {digits(3)}-{digits(4)} or", f"sold {digits(1)},{digits(3)},{digits(3)} tons",
+            f"on 19{digits(2)}-11-2{digits(1)} at", f"order {digits(10)} came", f"in 19{digits(2)}-19{digits(2)} it",
+            f"card {digits(15)}0 void")]
+        rows = [*enumerate(phones + others)]
+        got = {r.doc_id: r.spans for r in personal_data.personal_data_digest(
+            spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+        assert all(got[i] == f"number:5:{len(t)}" for i, t in rows[:national])
+        assert all(got[i].startswith("phone:") if "+" in t else "number" not in got[i] for i, t in rows[national:])
+
+
 def test_boosted_trees_find_an_interaction():
     cells = [boosting.Cell((a, b), 50.0 * (a != b), 50.0 * (a == b)) for a in (0, 1) for b in (0, 1)]
     cells[0] = boosting.Cell((0, 0), 0.0, 80.0)
