@@ -3,7 +3,9 @@
 Known forms always count.  Beyond them, a candidate near a sensitive word is
 appended to the text around it and compressed with a dictionary of ordinary
 identifiers.  Names and words add few bytes, as the dictionary or the
-surroundings hold them already; keys and passwords do not compress.
+surroundings hold them already; keys and passwords do not compress.  Long
+words of letters only hardly compress either, so such candidates must also be
+new to a larger dictionary, the word pieces of the tokenizer's vocabulary.
 """
 
 from __future__ import annotations
@@ -17,6 +19,7 @@ from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from granary.llm.packing import encoding, read_vocabulary
 from granary.llm.spans import joined
 from granary.llm.tables import short_batches, stored
 
@@ -34,6 +37,7 @@ CUE = re.compile("|".join(SENSITIVE), re.I)
 REACH = 48           # characters between a sensitive word and a candidate, at most
 AROUND = 400         # characters of surrounding text
 NOVELTY = 0.6        # added bytes per character from which a candidate is reported
+PIECES = 0.5         # word pieces per letter from which letters are no word
 # Ordinary names in code and settings.
 IDENTIFIERS = (
     "self return import from class def function public private static final void string int const let var "
@@ -50,7 +54,8 @@ IDENTIFIERS = (
 class Novelty:
     """Marginal compressed size against a dictionary and the text around."""
 
-    def __init__(self, identifiers: str = IDENTIFIERS) -> None:
+    def __init__(self, vocabulary: bytes, identifiers: str = IDENTIFIERS) -> None:
+        self.vocabulary = vocabulary
         primed = zstandard.ZstdCompressionDict(identifiers.encode(), dict_type=zstandard.DICT_TYPE_RAWCONTENT)
         self.compressor = zstandard.ZstdCompressor(level=9, dict_data=primed)
 
@@ -60,6 +65,11 @@ class Novelty:
         size = len(self.compressor.compress(alone + candidate.encode())) - len(self.compressor.compress(alone))
         return size / len(candidate)
 
+    def is_word(self, letters: str) -> bool:
+        """Whether few word pieces make up the letters, as in words of most languages."""
+        pieces = encoding(self.vocabulary).encode_ordinary(" " + letters.lower())
+        return len(pieces) < PIECES * len(letters)
+
 
 def secret_spans(text: str, novelty: Novelty) -> list[tuple[int, int, str, int]]:
     """All spans (start, rank, kind, end) of a text, in code points, end exclusive."""
@@ -78,10 +88,10 @@ def secret_spans(text: str, novelty: Novelty) -> list[tuple[int, int, str, int]]
                 at += 1
             if at < len(known) and known[at][0] < m.end():
                 continue
-            if m[0].isalpha() and (m[0].isupper() or m[0][1:].islower()):
-                continue  # a plain word
             if not CUE.search(text, max(0, m.start() - REACH), m.start()):
                 continue
+            if m[0].isalpha() and (m[0].isupper() or m[0][1:].islower()) and novelty.is_word(m[0]):
+                continue
             around = text[max(0, m.start() - AROUND):m.start()] + text[m.end():m.end() + AROUND]
             if novelty(around, m[0]) >= NOVELTY:
                 found.append((m.start(), "novel", m.end()))
@@ -94,9 +104,11 @@ def find_secrets(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
     ``assign``, ``access`` and ``hex`` are the known forms; ``novel`` spans
     overlap none of them.  Null and empty texts have no spans.
     """
+    shared = docs.sparkSession.sparkContext.broadcast(read_vocabulary())
+
     @F.pandas_udf("array<struct<start:int,rank:int,kind:string,end:int>>")
     def scan(texts: pd.Series) -> pd.Series:
-        novelty, names = Novelty(), ("start", "rank", "kind", "end")
+        novelty, names = Novelty(shared.value), ("start", "rank", "kind", "end")
         return pd.Series([[dict(zip(names, s)) for s in secret_spans(t or "", novelty)] for t in texts])
 
     with short_batches(docs.sparkSession):

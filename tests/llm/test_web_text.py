@@ -289,6 +289,19 @@ def test_secrets(spark, none):
     assert secret_scan.secret_digest(none).count() == 0
 
 
+def test_secrets_of_letters_only():
+    # Passwords made up for this test, then long ordinary words in the same places.
+    novelty = secret_scan.Novelty(packing.read_vocabulary())
+    rng = random.Random(4)
+    secrets = ["kqzvxwpjrtnmbdfg", *("".join(rng.choices("abcdefghijklmnopqrstuvwxyz", k=n)) for n in (12, 16, 24, 40))]
+    for secret in secrets:
+        for form in (secret, secret.upper(), secret.capitalize()):
+            assert secret_scan.secret_spans(f"smtp pass: '{form}'", novelty) == [(12, 3, "novel", 12 + len(form))]
+    for word in ("responsibility", "Krankenversicherung", "INTERNATIONALIZATION", "desafortunadamente",
+                 "Geschwindigkeitsbegrenzung", "electroencephalography", "abcdefghijklmnop", "x" * 20):
+        assert secret_scan.secret_spans(f"smtp pass: '{word}'", novelty) == []
+
+
 def test_shards_fit_their_limit(spark, docs, texts, none):
     same = docs.where("doc_id = 0").select("*", F.explode(F.sequence(F.lit(1), F.lit(300)))).drop("col")
     for df, limit in ((docs, 1 << 20), (docs, 20_000), (docs, 2000), (same, 40_000)):
