@@ -105,9 +105,10 @@ def learn_quality(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id",
                   sample_rows: int = SAMPLE_ROWS) -> QualityModel | None:
     """Fit on at most ``sample_rows`` good and as many unlabelled documents.
 
-    Both are drawn by hash from all documents that are not ``held_out``.  The
-    class prior is the share of good ones among the labelled.  Without good
-    documents there is no model (None).
+    Both are drawn by hash from all documents that are not ``held_out``.  Where
+    rows share an id, one of them stands for it.  The class prior is the share
+    of good ones among the labelled.  Without good documents there is no model
+    (None).
     """
     known = (labels.where(~held_out(F.col(id_col)) & F.col(label_col).isNotNull())
              .select(F.col(id_col).alias("id"), F.col(label_col).alias("label"))
@@ -117,15 +118,16 @@ def learn_quality(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id",
         return None
     open_ids = docs.select(F.col(id_col).alias("id")).where(~held_out(F.col("id")))
     draw = F.xxhash64("id")
-    sample = (known.where("label = 1").select("id").orderBy(draw, "id").limit(sample_rows)
+    sample = (known.where("label = 1").select("id").distinct().orderBy(draw, "id").limit(sample_rows)
               .withColumn("good", F.lit(True))
-              .unionByName(open_ids.orderBy(draw, "id").limit(sample_rows)
+              .unionByName(open_ids.distinct().orderBy(draw, "id").limit(sample_rows)
                            .withColumn("good", F.lit(False))))
     # At most twice sample_rows ids, so the texts need no shuffle.
     picked = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text")).join(
         F.broadcast(sample), "id")
     with short_batches(docs.sparkSession):
-        rows = picked.select("good", _feature_column(F.col("text")).alias("x")).toPandas()
+        rows = (picked.select("id", "good", _feature_column(F.col("text")).alias("x"))
+                .groupBy("id", "good").agg(F.min("x").alias("x")).toPandas())
     x, good = np.array(rows["x"].tolist()), rows["good"].to_numpy(dtype=bool)
     return fit(x[good], x[~good], min(float(prior), 0.99))
 

@@ -211,6 +211,16 @@ def test_quality_scores(spark, docs, none):
     assert quality_model.scored_documents(none, labels).count() == 0
 
 
+def test_repeated_ids_do_not_swell_the_quality_sample(spark, monkeypatch):
+    rows = [(i, f"text {i} {k}") for i in range(60) for k in range(40 if i % 2 else 1)]
+    df = spark.createDataFrame(rows, "doc_id long, text string")
+    labels = spark.createDataFrame([(i, int(i % 3 > 0)) for i in range(60)] * 2, "doc_id long, quality int")
+    sizes = []
+    monkeypatch.setattr(quality_model, "fit", lambda good, unlabelled, prior: sizes.append((len(good), len(unlabelled))))
+    quality_model.learn_quality(df, labels, sample_rows=15)
+    assert sizes == [(15, 15)]
+
+
 def _luhn(digits: str) -> bool:
     doubled = (int(c) * (1 + i % 2) for i, c in enumerate(reversed(digits)))
     return sum(d - 9 * (d > 9) for d in doubled) % 10 == 0
