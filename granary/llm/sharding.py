@@ -45,21 +45,43 @@ def _split(rows: DataFrame, depth: int, shard_bytes: int) -> DataFrame:
     return cells.select("cell", F.coalesce(*levels, last).alias("s")).select("cell", "s.*")
 
 
+def _pages(rows: DataFrame, shard_bytes: int) -> DataFrame:
+    """Number the ``page`` of rows whose hash has too many bytes for one shard.
+
+    Rows of a hash are counted through, part by part and then over the parts,
+    so that no task has to order all of them.  A page takes as many as fit if
+    all are as large as the largest, which equal texts are, and at least one.
+    """
+    rows = stored(rows.withColumn("place", F.monotonically_increasing_id()), "overflow")
+    rows = rows.withColumn("part", F.shiftright("place", 33))
+    parts = rows.groupBy("hash", "part").agg(F.count(F.lit(1)).alias("n"), F.max("bytes").alias("most"))
+    every = Window.partitionBy("hash")
+    before = F.sum("n").over(every.orderBy("part").rowsBetween(Window.unboundedPreceding, -1))
+    parts = parts.select("hash", "part", F.coalesce(before, F.lit(0)).alias("before"),
+                         F.max("most").over(every).alias("most"))
+    nth = F.row_number().over(Window.partitionBy("hash", "part").orderBy("place")) - 1
+    fitting = F.greatest(F.floor(F.lit(shard_bytes) / F.col("most")), F.lit(1))
+    paged = rows.withColumn("nth", nth).join(parts, ["hash", "part"]).withColumn(
+        "page", F.floor((F.col("before") + F.col("nth")) / fitting))
+    return paged.withColumn("size", F.sum("bytes").over(Window.partitionBy("hash", "page")))
+
+
 def with_shards(docs: DataFrame, text_col: str = "text", key_cols: tuple[str, ...] = ("doc_id", "text"),
                 shard_bytes: int = SHARD_BYTES) -> DataFrame:
     """``docs`` as ``row``, each with its ``shard``, that shard's ``depth`` and ``size``.
 
     A shard is named by its hash bits and holds at most ``shard_bytes`` bytes
     of text; a longer text has a shard of its own.  Rows with equal keys share
-    all bits: where they are too many for one shard, they are dealt to
-    overflow pages by their place in the input, named after the bits.  Null
-    texts count no bytes, and an empty table has no shards.
+    all bits: where they are too many for one shard, they fill overflow pages
+    one after another, named after the bits.  Each page keeps to the limit and
+    has its own ``size``.  Null texts count no bytes, and an empty table has no
+    shards.
     """
     size = F.coalesce(F.octet_length(text_col), F.lit(0)).cast("long")
     hashed = F.xxhash64(*key_cols)
     rows = stored(docs.select(hashed.alias("hash"), size.alias("bytes")), "hashes")
     placed = docs.select(F.struct(*[docs[c] for c in docs.columns]).alias("row"), hashed.alias("hash"),
-                         F.monotonically_increasing_id().alias("place"), F.lit(None).cast(
+                         size.alias("bytes"), F.lit(None).cast(
                              "struct<depth:int,size:bigint,n:bigint>").alias("found"))
     for depth in range(0, HASH_BITS, STEP):
         end = depth + STEP
@@ -74,13 +96,17 @@ def with_shards(docs: DataFrame, text_col: str = "text", key_cols: tuple[str, ..
         if large.isEmpty():
             break
         rows = rows.withColumn("cell", cell).join(broadcast_if_small(large), "cell").drop("cell")
+    else:
+        large = entries.where("depth is null")
     bits = F.lpad(F.conv(F.hex("hash"), 16, 2), HASH_BITS, "0")
-    pages = F.ceil(2 * F.col("found.size") / shard_bytes)
-    page = F.when(F.col("found.depth").isNull(), F.concat(
-        F.lit("-"), F.pmod(F.xxhash64("place"), pages).cast("string"))).otherwise("")
-    depth = F.coalesce("found.depth", F.lit(HASH_BITS))
-    return placed.select("row", F.concat(F.substring(bits, F.lit(1), depth), page).alias("shard"),
-                         depth.alias("depth"), F.col("found.size").alias("size"))
+    sharded = placed.select("row", F.substring(bits, F.lit(1), F.col("found.depth")).alias("shard"),
+                            F.col("found.depth").alias("depth"), F.col("found.size").alias("size"))
+    if large.isEmpty():
+        return sharded
+    paged = _pages(placed.where("found.depth is null").select("row", "hash", "bytes"), shard_bytes)
+    return sharded.where("depth is not null").unionByName(paged.select(
+        "row", F.concat_ws("-", bits, F.col("page").cast("string")).alias("shard"),
+        F.lit(HASH_BITS).alias("depth"), "size"))
 
 
 def write_shards(docs: DataFrame, path: str, **settings) -> None:

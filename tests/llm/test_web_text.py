@@ -325,6 +325,17 @@ def test_shards_fit_their_limit(spark, docs, texts, none):
     assert sharding.shard_assignments(none).count() == 0
 
 
+def test_equal_rows_fill_pages_up_to_the_limit(spark):
+    fitting = {400: 2, 1000: 1, 1500: 1, 90: 11}
+    same = spark.createDataFrame([(n, "x" * n) for n in fitting] * 100, "doc_id long, text string").repartition(3)
+    pages = sharding.shard_assignments(same, shard_bytes=1000).groupBy("doc_id", "shard").agg(
+        F.count("*").alias("rows"), F.min("shard_bytes").alias("low"), F.max("shard_bytes").alias("high")).collect()
+    for length, most in fitting.items():
+        own = [r for r in pages if r.doc_id == length]
+        assert len(own) == -(-100 // most) and sum(r.rows for r in own) == 100
+        assert all(r.low == r.high == r.rows * length and r.rows <= most for r in own)
+
+
 def test_archive_records(spark, scratch, none):
     page = ("<html lang='de'><title>A &amp; B</title><script>var x='</p>';</script>"
             "<p title='a>b'>One<br>two &#233;<!-- <p>no --></p></html>")
