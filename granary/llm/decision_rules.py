@@ -45,16 +45,14 @@ def text_statistics(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
                         F.regexp_count(text, F.lit("[#*$%&|<>]")).alias("n_symbols"))
     windows = split.withColumn("windows", F.expr(
         "transform(slice(w, 1, greatest(size(w) - 2, 0)), (x, i) -> xxhash64(x, w[i + 1], w[i + 2]))"))
-    # Where a window occurs again, its sort key is its hash with the low bits
-    # replaced by its place, so that equal windows lie side by side once sorted.
-    places = windows.withColumn("low", F.expr("shiftleft(1L, int(ceil(log2(size(w) + 1)))) - 1"))
-    keys = places.withColumn("keys", F.when(
+    # Where a window occurs again, equal windows lie side by side once sorted.
+    keys = windows.withColumn("keys", F.when(
         F.size(F.array_distinct("windows")) < F.size("windows"),
-        F.sort_array(F.expr("transform(windows, (x, i) -> (x & ~low) | i)"))))
+        F.sort_array(F.expr("transform(windows, (x, i) -> struct(x as hash, i as place))"))))
     again = keys.withColumn("again", F.sort_array(F.expr(
-        "transform(filter(keys, (k, i) -> ((k ^ get(keys, i + 1)) & ~low) = 0"
-        " or ((k ^ get(keys, i - 1)) & ~low) = 0), k -> k & low)")))
-    covered = ("aggregate(transform(again, (p, i) -> least(3L, coalesce(get(again, i + 1) - p, 3L))),"
+        "transform(filter(keys, (k, i) -> k.hash = get(keys, i + 1).hash"
+        " or k.hash = get(keys, i - 1).hash), k -> k.place)")))
+    covered = ("aggregate(transform(again, (p, i) -> bigint(least(3, coalesce(get(again, i + 1) - p, 3)))),"
                " 0L, (a, b) -> a + b)")
     return again.select(
         id_col, F.size("w").cast("long").alias("n_words"),

@@ -183,6 +183,13 @@ def _statistics(text: str) -> tuple:
             len(lines) - len(set(lines)), len(inside))
 
 
+def test_repeats_in_long_texts_are_real_ones(spark):
+    # The hashes of "w55595458 x y" and "w14033880 x y" differ in their last 16 bits only.
+    text = " ".join(["w55595458 x y", *(f"a{i}" for i in range(40_000)), "w14033880 x y", "one two three and one two three"])
+    got = decision_rules.text_statistics(spark.createDataFrame([(1, text)], "doc_id long, text string")).first()
+    assert tuple(got)[1:6] == _statistics(text) and got.n_repeat_words == 6
+
+
 def test_quality_rules(spark, docs, texts, none):
     noisy = docs.withColumn("text", F.when(F.col("doc_id") % 3 == 0, F.regexp_replace("text", " ", "#* "))
                             .otherwise(F.col("text")))
