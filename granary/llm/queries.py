@@ -1,7 +1,7 @@
 """The operators with production settings, over the tables in a data folder.
 
-Each function takes (spark, data_dir), reads the whole ``documents`` or
-``pages`` table there, and returns the operator's full result.
+Each function takes (spark, data_dir), reads the whole ``documents``, ``pages``
+or ``embeddings`` table there, and returns the operator's full result.
 """
 
 from __future__ import annotations
@@ -13,10 +13,13 @@ from granary.llm.exact_copies import exact_copies
 from granary.llm.mixing import mixed_sizes
 from granary.llm.packing import pack
 from granary.llm.personal_data import personal_data_digest
+from granary.llm.phrases import collocations
 from granary.llm.quality_model import scored_documents
+from granary.llm.repeated_lines import repeated_line_report
 from granary.llm.secret_scan import secret_digest
 from granary.llm.sharding import shard_assignments
 from granary.llm.simhash import near_copies
+from granary.llm.vector_codes import vector_codes
 from granary.llm.web_archive import derivatives
 
 
@@ -72,3 +75,18 @@ def document_near_copies(spark: SparkSession, data_dir: str) -> DataFrame:
 def document_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mix the sources of all documents to their target weights."""
     return mixed_sizes(_table(spark, data_dir, "documents"))
+
+
+def vector_compression(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Compress all vectors to 16 codebook entries each."""
+    return vector_codes(_table(spark, data_dir, "embeddings"))
+
+
+def document_repeated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Report the lines that all documents lose to earlier ones."""
+    return repeated_line_report(_table(spark, data_dir, "documents"))
+
+
+def document_phrases(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List the phrases of each language that hold together most."""
+    return collocations(_table(spark, data_dir, "documents"))
