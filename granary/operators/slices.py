@@ -73,6 +73,14 @@ class SlicedTable:
         return (table.where(listed[0] & listed[1] & listed[2])
                 .join(F.broadcast(exact), F.concat_ws("/", *PLACE) == F.col("place"), "left_semi"))
 
+    def newest(self) -> datetime.datetime | None:
+        """The latest time of any row, read from the last month that has one."""
+        for month in sorted({p[0] for p in self._places()} - {NO_MONTH}, reverse=True):
+            found = self.spark.table(self.name).where(F.col(MONTH) == month).agg(F.max(self.time)).first()[0]
+            if found is not None:
+                return found
+        return None
+
     # ------------------------------------------------------------ writing
 
     def create(self, schema: StructType) -> "SlicedTable":

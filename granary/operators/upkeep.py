@@ -4,16 +4,20 @@ and incrementally refreshed materialized tables.
 Parquet files are immutable, so ``UPDATE`` and ``DELETE`` write the table's
 new contents to a fresh folder and then point the table at it.  Readers of
 the old version are never disturbed, and a failed rewrite leaves the table
-as it was.  One writer per table is assumed.
+as it was.  One writer per table is assumed.  Large tables are better kept as
+``slices.SlicedTable``, whose changes rewrite only the files they concern.
 """
 
 from __future__ import annotations
 
 from collections.abc import Mapping
+from functools import reduce
+from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from granary.operators.slices import SlicedTable
 from granary.sources import catalog
 from granary.sources.catalog import quote
 from granary.sources.stage import path_key
@@ -224,6 +228,43 @@ def refresh_materialized(spark: SparkSession, name: str, source: str,
     return materialized(spark, name)
 
 
+def refresh_counts(spark: SparkSession, name: str, source: SlicedTable, columns: list[str],
+                   where: Column | None = None) -> DataFrame:
+    """Keep ``SELECT cols, count(*) AS nb FROM source [WHERE p] GROUP BY cols`` in table ``name``.
+
+    A count per value lets the list follow deletes and updates too: rows of
+    files that are new since the last refresh raise counts, rows of files that
+    no longer belong to the source lower them, and a value goes with its last
+    row.  The files counted so far are stored with the counts and switched
+    with them, so a stopped refresh leaves the last state.  Replaced files of
+    the source must stay on disk until the next refresh.
+    """
+    first = not spark.catalog.tableExists(name)
+    files = {unquote(path) for path in source.files()}
+    counted = set() if first else {r[0] for r in spark.table(name).where(F.col(FILE_COLUMN).isNotNull())
+                                   .select(FILE_COLUMN).collect()}
+    if first or files != counted:
+        rows = source.rows()
+        parts = [] if first else [_counts(spark, name)]
+        for paths, sign in ((files - counted, 1), (counted - files, -1)):
+            part = (spark.read.schema(rows.schema).parquet(*sorted(paths)) if paths else rows.limit(0))
+            part = part if where is None else part.where(where)
+            parts.append(part.groupBy(*columns).agg((F.count(F.lit(1)) * sign).alias("nb")))
+        counts = (reduce(DataFrame.unionByName, parts).groupBy(*columns).agg(F.sum("nb").alias("nb"))
+                  .where("nb <> 0"))
+        log = spark.createDataFrame([(f,) for f in sorted(files)], f"{FILE_COLUMN} string")
+        state = counts.unionByName(log, allowMissingColumns=True)
+        if first:
+            catalog.save_table(state, name)
+        else:
+            replace_contents(spark, name, state)
+    return _counts(spark, name)
+
+
+def _counts(spark: SparkSession, name: str) -> DataFrame:
+    return spark.table(name).where(F.col(FILE_COLUMN).isNull()).drop(FILE_COLUMN)
+
+
 def materialized(spark: SparkSession, name: str) -> DataFrame:
     """The rows of a materialized table, without its bookkeeping column."""
     table = spark.table(name)

@@ -3,11 +3,15 @@ per-truck / per-franchise reports over the point-of-sale tables."""
 
 from __future__ import annotations
 
+import datetime
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from granary.operators import marts, upkeep
 from granary.operators.joins import broadcast_if_small, left_join_nullable
+from granary.operators.slices import SlicedTable
+from granary.operators.versions import with_version
 from granary.operators.windows import previous_row
 from granary.session import prepare, run_dir, run_token
 from granary.sources import catalog
@@ -194,15 +198,28 @@ def delete_old_orders(spark: SparkSession, table: str, days: int = 180) -> DataF
     return upkeep.delete_rows(spark, table, old)
 
 
+def stored_orders(spark: SparkSession, orders: DataFrame, job: str) -> SlicedTable:
+    """``orders`` as a sliced table, by month and order id."""
+    table = SlicedTable(spark, f"{_scratch_namespace(spark, job)}.order_header", "order_id", "order_ts")
+    table.create(orders.schema).append(orders)
+    return table
+
+
+def expire_orders(table: SlicedTable, days: int = 180) -> int:
+    """The retention procedure on a sliced table: months before the cutoff are
+    dropped unread, and only the cutoff's own month is rewritten.  Returns how
+    many partitions changed."""
+    newest = table.newest()
+    return 0 if newest is None else table.delete_before(newest - datetime.timedelta(days=days))
+
+
 def order_retention_delete(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Run the retention procedure twice on a table over the order files;
-    the files themselves are never changed (deletes write a new version)."""
-    prepare(spark)
-    ns = _scratch_namespace(spark, "order_retention")
-    table = marts.register_external(spark, data_dir, ns, names=["order_header"])["order_header"]
-    delete_old_orders(spark, table)
-    delete_old_orders(spark, table)
-    return spark.table(table)
+    """Store the orders and run the retention procedure twice; the second run
+    finds nothing left to delete."""
+    table = stored_orders(spark, _orders(spark, data_dir), "order_retention")
+    expire_orders(table)
+    expire_orders(table)
+    return table.rows()
 
 
 def latest_order_before_cutoff(spark: SparkSession, data_dir: str, days: int = 180) -> DataFrame:
@@ -217,6 +234,25 @@ def latest_order_before_cutoff(spark: SparkSession, data_dir: str, days: int = 1
 
 # ------------------------------------------------------------ per-truck and franchise reports
 
+def monthly_settlement(orders: DataFrame, owners: DataFrame, credited: str) -> DataFrame:
+    """Sales per month of the franchisee who held the truck at the time of each order.
+
+    ``owners`` is a history of ``franchise_id`` per ``truck_id``.  The orders
+    are stored with their owner in table ``credited``; orders of trucks
+    without one drop out.
+    """
+    matched = with_version(orders.select("order_id", "truck_id", "order_ts", "order_total"), owners,
+                           "truck_id", "order_ts")
+    stored = catalog.save_table(matched.where("version is not null").select(
+        F.col("version.franchise_id").alias("franchise_id"), "order_id", "truck_id", "order_ts", "order_total"), credited)
+    month = F.trunc("order_ts", "month").alias("month")
+    per_truck = stored.groupBy("franchise_id", month, "truck_id").agg(
+        F.count(F.lit(1)).alias("orders"), F.sum("order_total").alias("sales"))
+    return per_truck.groupBy("franchise_id", "month").agg(
+        F.count(F.lit(1)).alias("nb_trucks"), F.sum("orders").cast("bigint").alias("nb_orders"),
+        F.sum("sales").cast("decimal(38,4)").alias("total_sales"))
+
+
 def franchise_sales_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Trucks with orders, orders and sales per franchisee.
 
