@@ -69,9 +69,9 @@ class SlicedTable:
         """The rows of some partitions; no file of another partition is read."""
         table = self.spark.table(self.name)
         listed = [F.col(c).cast("string").isin(sorted({p[i] for p in places})) for i, c in enumerate(PLACE)]
-        exact = self.spark.createDataFrame([("/".join(p),) for p in sorted(places)], "place string")
+        exact = self.spark.createDataFrame([("/".join(p),) for p in sorted(places)], "_place string")
         return (table.where(listed[0] & listed[1] & listed[2])
-                .join(F.broadcast(exact), F.concat_ws("/", *PLACE) == F.col("place"), "left_semi"))
+                .join(F.broadcast(exact), F.concat_ws("/", *PLACE) == F.col("_place"), "left_semi"))
 
     def newest(self) -> datetime.datetime | None:
         """The latest time of any row, read from the last month that has one."""
