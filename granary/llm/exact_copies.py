@@ -14,15 +14,19 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from granary.llm.tables import ascii_lower, keep_rows, numbered, stored
+from granary.operators.joins import broadcastable
 
 BLOCK_BYTES = 4096
 
 
 def _blocks(data: Column, size: int) -> Column:
     """The blocks of a binary value, in order; an empty value has one."""
-    last = F.greatest(F.ceil(F.octet_length(data) / size) - 1, F.lit(0)).cast("int")
-    return F.transform(F.sequence(F.lit(0), last),
-                       lambda i: F.substring(data, i * size + 1, F.lit(size)))
+    def cut(value: Column) -> Column:
+        last = F.greatest(F.ceil(F.octet_length(value) / size) - 1, F.lit(0)).cast("int")
+        return F.transform(F.sequence(F.lit(0), last),
+                           lambda i: F.substring(value, i * size + 1, F.lit(size)))
+    # As an array's element the value is worked out once, not once for every block.
+    return F.get(F.transform(F.array(data), cut), F.lit(0))
 
 
 def _sorted_names(keys: DataFrame, label: str) -> DataFrame:
@@ -45,10 +49,14 @@ def _block_names(blocks: DataFrame, contents: DataFrame) -> DataFrame:
     Of the others every task ships each distinct content once, and contents
     that share a hash are told apart by their order.
     """
-    repeated = (blocks.groupBy("hash").agg(F.count(F.lit(1)).alias("n"))
-                .where("n > 1").select("hash"))
-    distinct = (contents.join(repeated, "hash", "left_semi")
-                .select("hash", "block").distinct())
+    repeated = stored(blocks.groupBy("hash").agg(F.count(F.lit(1)).alias("n"))
+                      .where("n > 1").select("hash"), "repeated-blocks")
+    distinct = contents.select("hash", "block")
+    if broadcastable(repeated):
+        distinct = distinct.join(F.broadcast(repeated), "hash", "left_semi").distinct()
+    else:
+        # Equal blocks are combined in each task before they meet the other side.
+        distinct = distinct.distinct().join(repeated, "hash", "left_semi")
     order = F.row_number().over(Window.partitionBy("hash").orderBy("block"))
     clashes = stored(distinct.withColumn("nth", order - 1).where("nth > 0"), "clashes")
     if clashes.isEmpty():

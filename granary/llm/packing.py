@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import base64
 import os
+import re
 import sys
 import zlib
 from collections.abc import Iterator
@@ -33,7 +34,14 @@ VOCABULARY = "byte_bpe_50k.tiktoken"
 # The split pattern that belongs to the vocabulary file.
 SPLIT = (r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+""")
 
-_encodings: dict[int, tiktoken.Encoding] = {}
+WHOLE = r"(?s:.+)"
+# The tokenizer's own mark, one id even inside a text.
+MARK = "<|endoftext|>"
+# Runs of white space this long are one piece, and the split pattern would
+# overflow the stack on them.
+LONG_SPACE = re.compile("[\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000]{10000,}")
+
+_encodings: dict[tuple[int, str], tiktoken.Encoding] = {}
 
 
 def read_vocabulary(tokenizer_dir: str | None = None) -> bytes:
@@ -42,17 +50,33 @@ def read_vocabulary(tokenizer_dir: str | None = None) -> bytes:
         return f.read()
 
 
-def encoding(vocabulary: bytes) -> tiktoken.Encoding:
+def encoding(vocabulary: bytes, pattern: str = SPLIT) -> tiktoken.Encoding:
     """The tokenizer of a rank file, built once per process."""
-    key = zlib.crc32(vocabulary)
+    key = (zlib.crc32(vocabulary), pattern)
     if key not in _encodings:
         ranks = {base64.b64decode(token): int(rank)
                  for token, rank in (line.split() for line in vocabulary.splitlines() if line)}
-        _encodings[key] = tiktoken.Encoding("byte_bpe", pat_str=SPLIT, mergeable_ranks=ranks,
-                                            special_tokens={})
+        _encodings[key] = tiktoken.Encoding("byte_bpe", pat_str=pattern, mergeable_ranks=ranks,
+                                            special_tokens={MARK: len(ranks)})
     return _encodings[key]
 
 
+def token_ids(text: str, pieces: tiktoken.Encoding, whole: tiktoken.Encoding) -> list[int]:
+    """The token ids of a text of any length; ``whole`` takes a text as one piece."""
+    ids: list[int] = []
+    for number, part in enumerate(text.split(MARK)):
+        if number:
+            ids.append(pieces.encode_single_token(MARK))
+        at = 0
+        for run in LONG_SPACE.finditer(part):
+            # The last space of a run belongs to the word that follows.
+            end = run.end() - (run.end() < len(part))
+            ids += pieces.encode_ordinary(part[at:run.start()]) + whole.encode_ordinary(part[run.start():end])
+            at = end
+        ids += pieces.encode_ordinary(part[at:])
+    return ids
+
+
 def first_fit_decreasing(lengths: np.ndarray, capacity: int) -> tuple[np.ndarray, np.ndarray]:
     """Each item's bin and offset; ``lengths`` are in descending order, at most ``capacity``."""
     leaves = 1 << max(0, len(lengths) - 1).bit_length()
@@ -84,17 +108,19 @@ def token_pieces(docs: DataFrame, id_col: str, text_col: str, vocabulary: bytes,
     """Tokenize every document, end it with ``END_TOKEN`` and cut it into pieces.
 
     All pieces of a document but its last fill a sequence.  One row per
-    piece; ``ids`` holds its tokens if ``with_ids``, two bytes each, as the
-    vocabulary has fewer than 65,536.
+    piece; ``ids`` holds its tokens if ``with_ids``, two bytes each, which a
+    vocabulary of more than 65,536 tokens does not fit.
     """
+    if with_ids and encoding(vocabulary).n_vocab > 1 << 16:
+        raise ValueError("ids of a vocabulary of more than 65,536 tokens do not fit in two bytes")
     shared = docs.sparkSession.sparkContext.broadcast(vocabulary)
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tokenizer = encoding(shared.value)
+        tokenizers = encoding(shared.value), encoding(shared.value, WHOLE)
         for batch in batches:
             rows: list[tuple] = []
             for key, text in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()):
-                ids = np.array([*tokenizer.encode_ordinary(text or ""), END_TOKEN], dtype="<u4")
+                ids = np.array([*token_ids(text or "", *tokenizers), END_TOKEN], dtype="<u4")
                 for at in range(0, len(ids), sequence_tokens):
                     piece = ids[at:at + sequence_tokens]
                     row = (key, at, len(piece), zlib.crc32(piece.tobytes()), len(ids))

@@ -18,25 +18,67 @@ from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from granary.operators.joins import broadcast_if_small
+
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 HIDDEN = re.compile(r"<!--.*?(?:-->|\Z)|<(script|style|noscript|template)\b.*?(?:</\1\s*>|\Z)",
                     re.S | re.I)
+OPEN = re.compile(r"<[a-zA-Z/!?]")
 BLOCK = re.compile(r"</?(?:address|article|aside|blockquote|body|br|dd|div|dl|dt|fieldset|figure|footer|form"
-                   r"|h[1-6]|head|header|hr|li|main|nav|ol|option|p|pre|section|table|td|th|title|tr|ul)\b"
-                   r"""(?:[^>"']|"[^"]*"|'[^']*')*>""", re.I)
-TAG = re.compile(r"""<[a-zA-Z/!?](?:[^>"']|"[^"]*"|'[^']*')*>|<[a-zA-Z/!?][^>]*>""")
-TITLE = re.compile(r"<title\b[^>]*>(.*?)</title", re.S | re.I)
-LANGUAGE = re.compile(r"""<html\b[^>]*?\blang\s*=\s*["']?([\w-]+)""", re.I)
+                   r"|h[1-6]|head|header|hr|li|main|nav|ol|option|p|pre|section|table|td|th|title|tr|ul)\b", re.I)
+CLOSE = re.compile("""[>"']""")
+TITLE, TITLE_END = re.compile(r"<title\b", re.I), re.compile("</title", re.I)
+HTML, LANGUAGE = re.compile(r"<html\b", re.I), re.compile(r"""\blang\s*=\s*["']?([\w-]+)""", re.I)
+
+
+def _tag_end(page: str, start: int) -> int:
+    """Where a tag ends: after its first ``>`` outside quotes, or -1."""
+    mark = CLOSE.search(page, start)
+    while mark and mark[0] != ">":
+        quote = page.find(mark[0], mark.end())
+        mark = CLOSE.search(page, quote + 1) if quote >= 0 else None
+    return mark.end() if mark else -1
 
 
 def plain_text(page: str) -> str:
-    """The visible text of an HTML page, a line per block without empty lines."""
-    text = html.unescape(TAG.sub("", BLOCK.sub("\n", HIDDEN.sub("", page))))
+    """The visible text of an HTML page, a line per block without empty lines.
+
+    Where the quotes of a tag never close, it and all later tags end at their
+    first ``>``, so that broken pages take no longer than others.
+    """
+    page = HIDDEN.sub("", page)
+    parts, at, quotes = [], 0, True
+    tag = OPEN.search(page)
+    while tag:
+        end = _tag_end(page, tag.start()) if quotes else -1
+        if end < 0:
+            quotes, end = False, page.find(">", tag.start()) + 1
+            if not end:
+                break
+        parts += [page[at:tag.start()], "\n" if BLOCK.match(page, tag.start()) else ""]
+        at, tag = end, OPEN.search(page, end)
+    text = html.unescape("".join([*parts, page[at:]]))
     lines = (" ".join(line.split()) for line in text.split("\n"))
     return "\n".join(line for line in lines if line)
 
 
+def title_of(page: str) -> str | None:
+    """The text of the first ``title`` element."""
+    start = TITLE.search(page)
+    inside = page.find(">", start.end()) + 1 if start else 0
+    end = TITLE_END.search(page, inside) if inside else None
+    return " ".join(html.unescape(page[inside:end.start()]).split()) if end else None
+
+
+def language_of(page: str) -> str | None:
+    """The ``lang`` attribute of the ``html`` element."""
+    start = HTML.search(page)
+    end = page.find(">", start.end()) if start else -1
+    found = LANGUAGE.search(page, start.end(), end) if end >= 0 else None
+    return found[1] if found else None
+
+
 def digest(data: str) -> str:
     """A WARC digest label: SHA-1 in base 32."""
     return "sha1:" + base64.b32encode(hashlib.sha1(data.encode()).digest()).decode()
@@ -46,10 +88,8 @@ def _convert(pages: pd.Series) -> pd.DataFrame:
     rows = []
     for page in pages:
         page = page or ""
-        text, title, language = plain_text(page), TITLE.search(page), LANGUAGE.search(page)
-        rows.append((text, digest(text), digest(page),
-                     " ".join(html.unescape(title[1]).split()) if title else None,
-                     language[1] if language else None))
+        text = plain_text(page)
+        rows.append((text, digest(text), digest(page), title_of(page), language_of(page)))
     return pd.DataFrame(rows, columns=["text", "text_digest", "digest", "title", "language"])
 
 
@@ -74,8 +114,10 @@ def derivatives(responses: DataFrame, id_col: str = "page_id", url_col: str = "u
     Columns: the id, ``warc_type``, ``record_id``, ``refers_to``,
     ``target_uri``, ``source_digest``, ``block_digest``, ``content_length``
     (bytes), ``header`` (the WARC header of the record) and ``block``.
-    Responses without a record id column get one from their id and address;
-    ``headers_col`` holds their HTTP headers, which the metadata block repeats.
+    Responses without a record id column get one from their id and address, the
+    same in every run; those that share both are told apart by their place in
+    the input.  ``headers_col`` holds their HTTP headers, which the metadata
+    block repeats.
     ``date`` is the creation time to write.  A null or empty page gives
     records with an empty text.
     """
@@ -84,11 +126,17 @@ def derivatives(responses: DataFrame, id_col: str = "page_id", url_col: str = "u
                          F.coalesce(url_col, F.lit(""))))
     converted = F.pandas_udf(_convert, "text string, text_digest string, digest string,"
                                        " title string, language string")
+    digested = F.pandas_udf(lambda blocks: blocks.map(digest, na_action="ignore"), "string")
     page = responses.select(
-        F.col(id_col), source.alias("refers_to"), F.col(url_col).alias("target_uri"),
+        F.col(id_col), F.monotonically_increasing_id().alias("place"), source.alias("refers_to"), F.col(url_col).alias("target_uri"),
         F.octet_length(F.coalesce(html_col, F.lit(""))).alias("length"),
         (F.col(headers_col) if headers_col else F.lit(None).cast("string")).alias("headers"),
         converted(F.col(html_col)).alias("c"))
+    if record_id_col is None:
+        shared = broadcast_if_small(responses.groupBy(source.alias("of")).count().where("count > 1"))
+        apart = F.when(F.col("of").isNotNull(), _uuid(F.col("refers_to"), F.col("place").cast("string")))
+        page = (page.join(shared, F.col("refers_to") == F.col("of"), "left")
+                .withColumn("refers_to", F.coalesce(apart, "refers_to")))
     facts = F.concat(_fields({
         "title": F.col("c.title"), "language": F.col("c.language"), "source-content-length": F.col("length"),
         "source-payload-digest": F.col("c.digest"), "text-digest": F.col("c.text_digest"),
@@ -101,7 +149,8 @@ def derivatives(responses: DataFrame, id_col: str = "page_id", url_col: str = "u
         id_col, F.col("r.warc_type").alias("warc_type"),
         _uuid(F.col("r.warc_type"), F.col("refers_to")).alias("record_id"), "refers_to", "target_uri",
         F.col("c.digest").alias("source_digest"),
-        F.when(F.col("r.warc_type") == "conversion", F.col("c.text_digest")).alias("block_digest"),
+        F.coalesce(F.when(F.col("r.warc_type") == "conversion", F.col("c.text_digest")),
+                   digested(F.when(F.col("r.warc_type") == "metadata", F.col("r.block")))).alias("block_digest"),
         F.octet_length("r.block").alias("content_length"), F.col("r.mime").alias("mime"),
         F.col("r.block").alias("block"))
     header = F.concat(F.lit("WARC/1.1\r\n"), _fields({

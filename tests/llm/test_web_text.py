@@ -6,14 +6,18 @@ for these tests.
 
 from __future__ import annotations
 
+import base64
 import hashlib
+import os
 import random
 import re
+import time
 from collections import Counter
 
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
+from tokenizers import Tokenizer
 
 from granary.llm import (boosting, decision_rules, exact_copies, mixing, packing, personal_data,
                          quality_model, secret_scan, sharding, simhash, web_archive)
@@ -72,6 +76,14 @@ def test_exact_copies(docs, texts, none):
     assert exact_copies.exact_copies(none).count() == 0
 
 
+def test_texts_of_many_blocks_take_linear_time(spark):
+    text = "Ü" + "ABCD efgh " * 800_000
+    rows = spark.createDataFrame([(1, text), (2, text.lower().replace("ü", "Ü")), (3, text + "x")], "doc_id long, text string")
+    start = time.monotonic()
+    assert sorted(r.doc_id for r in exact_copies.drop_exact_copies(rows).collect()) == [2, 3]
+    assert time.monotonic() - start < 60
+
+
 def test_blocks_that_share_a_hash_get_different_names(spark):
     rows = [(1, 0, 5, b"a"), (2, 0, 5, b"b"), (3, 0, 5, b"a"), (4, 0, 6, b"a")]
     contents = spark.createDataFrame(rows, "row_id long, place int, hash long, block binary")
@@ -117,9 +129,31 @@ def test_links_survive_splitting_of_large_shards(spark):
         assert len(set(zip(got, (expected[v] for v in values)))) == len(set(got)) == len(set(expected.values()))
 
 
+def _tokenizer():
+    return Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
+
+
+def test_token_ids_of_marks_and_long_runs_of_space():
+    vocabulary = packing.read_vocabulary()
+    encodings = packing.encoding(vocabulary), packing.encoding(vocabulary, packing.WHOLE)
+    rng = random.Random(3)
+    texts = ["<|endoftext|>", "a <|endoftext|> b<|endoftext|>", "<|endoftext|", " " * 30_000, "\n" * 20_000 + "\tx"]
+    texts += ["".join(rng.choice(["a", "it's", "é", "<|endoftext|>", "\x1c", "\u2003" * 12_000, " " * 11_000, "\n \t" * 5_000])
+                      for _ in range(8)) for _ in range(12)]
+    for text in texts:
+        assert packing.token_ids(text, *encodings) == _tokenizer().encode(text, add_special_tokens=False).ids
+    assert len(packing.token_ids(" " * 3_000_000 + "x", *encodings)) == 3_000_000
+
+
+def test_a_vocabulary_too_large_for_two_bytes_is_refused(docs):
+    ranks = b"\n".join(base64.b64encode(i.to_bytes(3, "big")) + b" %d" % i for i in range(70_000))
+    with pytest.raises(ValueError):
+        packing.token_pieces(docs, "doc_id", "text", ranks, with_ids=True)
+
+
 def test_packing(docs, texts, none):
     rows = packing.pack(docs, sequence_tokens=256, group_pieces=50, with_ids=True).collect()
-    tokenizer = packing.encoding(packing.read_vocabulary())
+    tokenizer = _tokenizer()
     pieces: dict[int, list] = {}
     sequences: dict[int, list] = {}
     for r in rows:
@@ -128,7 +162,7 @@ def test_packing(docs, texts, none):
     for key, text in texts.items():
         ids = [i for r in sorted(pieces[key], key=lambda r: r.start)
                for i in np.frombuffer(r.ids, "<u2").tolist()]
-        assert ids == [*tokenizer.encode_ordinary(text), packing.END_TOKEN]
+        assert ids == [*tokenizer.encode(text, add_special_tokens=False).ids, packing.END_TOKEN]
         assert {r.doc_tokens for r in pieces[key]} == {len(ids)}
     for members in sequences.values():
         at = 0
@@ -360,6 +394,22 @@ def test_archive_records(spark, scratch, none):
     assert text.header + "\r\n" + text.block + "\r\n\r\n" in written
 
 
+def test_broken_pages_take_linear_time():
+    for page in ("<a " * 700_000, '<a ">" ' * 300_000, "<title " * 300_000, "<title>" * 300_000, "<html " * 300_000,
+                 "<script " * 300_000, "<!-- " * 300_000, "<a '" * 500_001):
+        start = time.monotonic()
+        web_archive._convert([page])
+        assert time.monotonic() - start < 10
+    assert web_archive.plain_text('<p title="a > b">x<br/>y</p> 1 < 2 <b') == "x\ny\n1 < 2 <b"
+
+
+def test_repeated_pages_have_records_of_their_own(spark):
+    rows = spark.createDataFrame([(1, "u", "<p>a"), (1, "u", "<p>a"), (2, None, None)], "page_id long, url string, html string")
+    records = web_archive.derivatives(rows).collect()
+    assert len({r.record_id for r in records}) == 6 and len({r.refers_to for r in records}) == 3
+    assert all(r.block_digest == web_archive.digest(r.block) for r in records)
+
+
 def test_pipeline_stages_keep_the_columns(spark, small_dir):
     import corpus_pipeline
     result = corpus_pipeline.run(spark, small_dir)
