@@ -27,6 +27,7 @@ RATES = {
     "word_count": "double(n_words)",
 }
 RANGES = 12          # value ranges per rate; their combinations bound what is collected
+MAX_LABELLED = 100_000
 MIN_COVERED = 5      # documents a rule must cover
 MIN_PRECISION = 0.8  # share of bad documents among those it covers
 
@@ -146,16 +147,18 @@ def cover(grow: list[_Cell], prune: list[_Cell], limits: dict[str, list[float]])
 
 
 def learn_rules(statistics: DataFrame, labels: DataFrame, id_col: str = "doc_id",
-                label_col: str = "quality") -> list[Rule]:
-    """Learn rules for label 0 from the statistics of all labelled documents.
+                label_col: str = "quality", max_labelled: int = MAX_LABELLED) -> list[Rule]:
+    """Learn rules for label 0 from the statistics of labelled documents.
 
-    Only documents that pass the base conditions count.  What reaches the
-    driver are counts per combination of ranges, never documents.
+    Only documents that pass the base conditions count; of more than
+    ``max_labelled`` those with the lowest hashes are taken.  What reaches the
+    driver are counts per combination of ranges, at most one for each of them.
     """
     known = (labels.where(F.col(label_col).isNotNull())
              .select(F.col(id_col), (F.col(label_col) == 0).alias("bad")))
     rates = [F.expr(text).alias(rate) for rate, text in RATES.items()]
     rows = (statistics.where(~base_failed()).join(known, id_col)
+            .orderBy(F.xxhash64(id_col), id_col).limit(max_labelled)
             .select("bad", (F.pmod(F.xxhash64(id_col), F.lit(3)) == 0).alias("aside"), *rates))
     rows = stored(rows, "labelled-statistics")
     # Good and bad documents each propose quantiles.  Bounds lie midway between

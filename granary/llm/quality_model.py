@@ -24,6 +24,7 @@ from granary.llm.tables import short_batches, stored
 
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
+PRIOR_STEPS = 2
 SAMPLE_ROWS = 20_000
 
 # One kind per group of bytes; bytes outside all groups share the last kind.
@@ -88,6 +89,35 @@ def fit(good: np.ndarray, unlabelled: np.ndarray, prior: float,
     return QualityModel(mean, scale, w)
 
 
+def good_share(good: np.ndarray, unlabelled: np.ndarray) -> float:
+    """A cautious share of good rows among the unlabelled, from the scores of both.
+
+    Above any threshold the unlabelled hold at least that share of what the
+    good rows hold there, so the ratio of the two is an upper bound.  It is
+    taken where it is lowest after a margin for chance.
+    """
+    at = np.unique(good)
+    parts = [1 - np.searchsorted(np.sort(x), at) / len(x) for x in (good, unlabelled)]
+    margin = sum(np.sqrt(np.log(40) / (2 * len(x))) for x in (good, unlabelled))
+    best = ((parts[1] + margin) / parts[0]).argmin()
+    return float(parts[1][best] / parts[0][best])
+
+
+def fit_with_prior(good: np.ndarray, unlabelled: np.ndarray) -> QualityModel:
+    """Fit the model together with the class prior, which no label tells.
+
+    After the cautious estimate each model corrects the share: the unlabelled
+    rows it takes for good, by the part of the known good ones that it finds.
+    """
+    first = fit(good, unlabelled, 0.5)
+    prior = good_share(first.scores(good), first.scores(unlabelled))
+    for _ in range(PRIOR_STEPS):
+        model = fit(good, unlabelled, min(max(prior, 0.01), 0.99))
+        found, taken = ((model.scores(x) >= 0.5).mean() for x in (good, unlabelled))
+        prior = taken / found if found else prior
+    return fit(good, unlabelled, min(max(prior, 0.01), 0.99))
+
+
 def held_out(key: Column) -> Column:
     """Whether a document's labels are kept from training: a third of all ids."""
     return F.coalesce(F.crc32(key.cast("string").cast("binary")) % 3 == 1, F.lit(False))
@@ -106,19 +136,15 @@ def learn_quality(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id",
     """Fit on at most ``sample_rows`` good and as many unlabelled documents.
 
     Both are drawn by hash from all documents that are not ``held_out``.  Where
-    rows share an id, one of them stands for it.  The class prior is the share
-    of good ones among the labelled.  Without good documents there is no model
-    (None).
+    rows share an id, one of them stands for it.  Documents
+    labelled as bad are not used, not even for the class prior.  Without good documents there is no model (None).
     """
-    known = (labels.where(~held_out(F.col(id_col)) & F.col(label_col).isNotNull())
-             .select(F.col(id_col).alias("id"), F.col(label_col).alias("label"))
+    known = (labels.where(~held_out(F.col(id_col)) & (F.col(label_col) == 1))
+             .select(F.col(id_col).alias("id"))
              .join(docs.select(F.col(id_col).alias("id")), "id", "left_semi"))
-    prior = known.agg(F.avg("label")).first()[0]
-    if not prior:
-        return None
     open_ids = docs.select(F.col(id_col).alias("id")).where(~held_out(F.col("id")))
     draw = F.xxhash64("id")
-    sample = (known.where("label = 1").select("id").distinct().orderBy(draw, "id").limit(sample_rows)
+    sample = (known.distinct().orderBy(draw, "id").limit(sample_rows)
               .withColumn("good", F.lit(True))
               .unionByName(open_ids.distinct().orderBy(draw, "id").limit(sample_rows)
                            .withColumn("good", F.lit(False))))
@@ -129,7 +155,9 @@ def learn_quality(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id",
         rows = (picked.select("id", "good", _feature_column(F.col("text")).alias("x"))
                 .groupBy("id", "good").agg(F.min("x").alias("x")).toPandas())
     x, good = np.array(rows["x"].tolist()), rows["good"].to_numpy(dtype=bool)
-    return fit(x[good], x[~good], min(float(prior), 0.99))
+    if not good.any():
+        return None
+    return fit_with_prior(x[good], x[~good])
 
 
 def quality_score(text: Column, model: QualityModel | None) -> Column:

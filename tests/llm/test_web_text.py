@@ -257,7 +257,7 @@ def test_repeated_ids_do_not_swell_the_quality_sample(spark, monkeypatch):
     df = spark.createDataFrame(rows, "doc_id long, text string")
     labels = spark.createDataFrame([(i, int(i % 3 > 0)) for i in range(60)] * 2, "doc_id long, quality int")
     sizes = []
-    monkeypatch.setattr(quality_model, "fit", lambda good, unlabelled, prior: sizes.append((len(good), len(unlabelled))))
+    monkeypatch.setattr(quality_model, "fit_with_prior", lambda good, unlabelled: sizes.append((len(good), len(unlabelled))))
     quality_model.learn_quality(df, labels, sample_rows=15)
     assert sizes == [(15, 15)]
 
@@ -410,6 +410,16 @@ def test_repeated_pages_have_records_of_their_own(spark):
     assert all(r.block_digest == web_archive.digest(r.block) for r in records)
 
 
+def test_the_class_prior_is_found_without_bad_labels():
+    rng = np.random.default_rng(0)
+    good, bad = rng.normal(1, .4, (6000, 3)), rng.normal(-1, .4, (3000, 3))
+    for share in (.4, .85):
+        count = int(4000 * share)
+        unlabelled = np.concatenate([good[:count], bad[:4000 - count][:3000]])
+        model = quality_model.fit_with_prior(good[4000:], unlabelled)
+        assert (model.scores(good[4000:]) >= .5).mean() > .98 and (model.scores(bad) < .5).mean() > .98
+
+
 def test_pipeline_stages_keep_the_columns(spark, small_dir):
     import corpus_pipeline
     result = corpus_pipeline.run(spark, small_dir)
