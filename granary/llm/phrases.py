@@ -81,8 +81,10 @@ class Trie:
         return free[:count] + self.words + 1
 
     def _place(self, parent: int, words: np.ndarray, draw: np.random.Generator) -> None:
+        # The last words + 1 slots stay free: they are room for lookups, and for the
+        # children of a state that fits nowhere else.
         for _ in range(16):
-            bases = draw.integers(self.words, len(self.check) - self.words - 1, 64)
+            bases = draw.integers(self.words, len(self.check) - 2 * self.words - 1, 64)
             fits = (self.check[bases[:, None] + words] < 0).all(1)
             if fits.any():
                 base = int(bases[fits.argmax()])
@@ -90,7 +92,6 @@ class Trie:
         else:
             base = len(self.check) - self.words - 1
             self._extend(self.words + 1 + 4 * len(words))
-            # The last words + 1 slots were kept free as room for lookups.
         self.base[parent] = base
         self.check[base + words] = parent
 

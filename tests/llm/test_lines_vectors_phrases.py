@@ -203,3 +203,13 @@ def test_trie_finds_exactly_its_phrases():
     assert [(a, b) in known for a, b in zip(ids.tolist(), ids[1:].tolist())] == (states > 0).tolist()
     before, last = trie.parents(states[states > 0])
     assert (before == ids[:-1][states > 0]).all() and (last == ids[1:][states > 0]).all()
+
+
+def test_trie_keeps_every_phrase_of_many_words():
+    rng = np.random.default_rng(1)
+    words = 5000
+    share = 1 / np.arange(1, words + 1)
+    pairs = np.unique(rng.choice(words, (20 * words, 2), p=share / share.sum()) + 1, axis=0).astype(np.int32)
+    trie = phrases.Trie(words)
+    trie.grow(pairs[:, 0], pairs[:, 1])
+    assert (trie.check[trie.base[pairs[:, 0]] + pairs[:, 1]] == pairs[:, 0]).all()
