@@ -31,6 +31,22 @@ def left_join_nullable(left: DataFrame, right: DataFrame, left_key: str, right_k
     return left.join(right, (key == right[right_key]) & guard, how)
 
 
+ROWS_PER_PART = 500_000
+
+
+def shuffle_parts(*tables: DataFrame) -> tuple[int, ...]:
+    """How many parts to deal the rows of ``tables`` into: one for every
+    ``ROWS_PER_PART`` rows, to be put before the keys of a ``repartition``.
+
+    A fixed number of parts would make each one, and the memory of its task,
+    grow with the tables.  Where the session's own number is enough the result
+    is empty, so that Spark still chooses.
+    """
+    parts = -(-sum(t.count() for t in tables) // ROWS_PER_PART)
+    usual = int(tables[0].sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return (parts,) if parts > usual else ()
+
+
 # Largest side that is broadcast on purpose.  Anything larger is left to
 # Spark's own size estimate, with a shuffle join (and AQE's skew splitting)
 # beyond it.

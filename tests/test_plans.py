@@ -6,7 +6,7 @@ import re
 
 import pytest
 
-from granary.operators import marts
+from granary.operators import joins, marts
 from granary.plans import orders, rentals
 
 
@@ -50,3 +50,13 @@ def test_published_view_reads_only_what_a_query_needs(spark, small_dir):
     columns = {field.split(":")[0] for schema in read for field in schema.split(",")}
     assert columns == {"order_detail_id", "order_id", "menu_item_id", "truck_id", "location_id",
                        "customer_id", "primary_city", "franchise_id"}
+
+
+@pytest.mark.parametrize("query", [
+    orders.brand_monthly_sales,
+])
+def test_larger_order_tables_are_dealt_into_more_parts(spark, small_dir, monkeypatch, query):
+    monkeypatch.setattr(joins, "ROWS_PER_PART", 100)
+    rows = sum(spark.read.parquet(f"{small_dir}/{t}.parquet").count() for t in ("order_header", "order_detail"))
+    parts = re.findall(r"hashpartitioning\(order_id#\d+L?, (\d+)\), REPARTITION_BY", _plan(query(spark, small_dir)))
+    assert set(parts) == {str(-(-rows // 100))}
