@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from granary.operators import marts, upkeep
-from granary.operators.joins import broadcast_if_small, left_join_nullable
+from granary.operators.joins import broadcast_if_small, left_join_nullable, shuffle_parts
 from granary.operators.slices import SlicedTable
 from granary.operators.versions import with_version
 from granary.operators.windows import previous_row
@@ -24,24 +24,29 @@ def _orders(spark: SparkSession, data_dir: str) -> DataFrame:
     return catalog.read_table(spark, data_dir, "order_header")
 
 
-def unique_orders(order_header: DataFrame, columns: list[str] | None = None) -> DataFrame:
+def unique_orders(order_header: DataFrame, columns: list[str] | None = None,
+                  parts: tuple[int, ...] | None = None) -> DataFrame:
     """Order headers with repeated rows removed, keeping ``columns``.
 
     Copies share ``order_id``, so the distinct rows of any column set that
     includes it are the distinct orders.  Rows are hash partitioned by
     ``order_id`` first, so the distinct needs no second shuffle and a
     following join or aggregate on ``order_id`` reuses the partitioning.
+    Both sides of such a join need the same ``parts``; the default suits the
+    orders alone.
     """
     cols = columns or order_header.columns
     if "order_id" not in cols:
         cols = ["order_id", *cols]
-    return order_header.select(*cols).repartition("order_id").distinct()
+    parts = shuffle_parts(order_header) if parts is None else parts
+    return order_header.select(*cols).repartition(*parts, "order_id").distinct()
 
 
-def unique_lines(order_detail: DataFrame) -> DataFrame:
+def unique_lines(order_detail: DataFrame, parts: tuple[int, ...] | None = None) -> DataFrame:
     """Sale lines with repeated rows removed, hash partitioned by ``order_id``
     so a following per-order aggregate or join needs no further shuffle."""
-    return order_detail.repartition("order_id").dropDuplicates(["order_id", "order_detail_id"])
+    parts = shuffle_parts(order_detail) if parts is None else parts
+    return order_detail.repartition(*parts, "order_id").dropDuplicates(["order_id", "order_detail_id"])
 
 
 def _scratch_namespace(spark: SparkSession, job: str) -> str:
@@ -129,8 +134,10 @@ def served_delay_seconds(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def order_total_reconcile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each order's amount against the exact sum of its line prices."""
-    orders = unique_orders(_orders(spark, data_dir), ["order_id", "order_amount"])
-    lines = unique_lines(catalog.read_table(spark, data_dir, "order_detail"))
+    headers, details = _orders(spark, data_dir), catalog.read_table(spark, data_dir, "order_detail")
+    parts = shuffle_parts(headers, details)
+    orders = unique_orders(headers, ["order_id", "order_amount"], parts)
+    lines = unique_lines(details.select("order_id", "order_detail_id", "price"), parts)
     totals = lines.groupBy("order_id").agg(F.sum("price").alias("line_total"))
     return (orders.join(totals, "order_id", "left")
             .withColumn("gap", F.abs(F.col("order_amount") - F.col("line_total"))
