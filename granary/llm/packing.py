@@ -23,7 +23,8 @@ from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from granary.llm.tables import short_batches, stored
+from granary.llm.tables import stored
+from granary.session import short_batches
 
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 

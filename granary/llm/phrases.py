@@ -25,8 +25,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-from granary.llm.tables import ascii_lower, short_batches, stored
+from granary.llm.tables import ascii_lower, stored
 from granary.operators.joins import broadcast_if_small
+from granary.session import short_batches
 
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 

@@ -21,7 +21,8 @@ from pyspark.sql import functions as F
 
 from granary.llm.packing import encoding, read_vocabulary
 from granary.llm.spans import joined
-from granary.llm.tables import short_batches, stored
+from granary.llm.tables import stored
+from granary.session import short_batches
 
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 

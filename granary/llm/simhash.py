@@ -25,7 +25,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from granary.llm.components import components
-from granary.llm.tables import keep_rows, numbered, short_batches, stored
+from granary.llm.tables import keep_rows, numbered, stored
+from granary.session import short_batches
 
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 

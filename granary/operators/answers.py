@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from granary.operators.inference import Model, run_model
 from granary.operators.joins import broadcast_if_small, spread_null_key
-from granary.session import run_token
+from granary.session import run_token, short_batches
 from granary.sources import catalog
 
 CHUNK_PROMPTS = 1_000_000
@@ -51,9 +51,10 @@ def ask_missing(prompts: DataFrame, prompt_col: str, table: str, model: str,
     chunks = -(-missing.count() // chunk_prompts)
     for chunk in range(chunks):
         part = missing.where(F.pmod(F.xxhash64("prompt_key"), F.lit(chunks)) == chunk)
-        (run_model(part, "prompt", "answer", model_factory)
-         .select(F.lit(model).alias("model"), "prompt_key", "answer", F.lit(run).alias("run"))
-         .write.insertInto(table))
+        with short_batches(spark):
+            (run_model(part, "prompt", "answer", model_factory)
+             .select(F.lit(model).alias("model"), "prompt_key", "answer", F.lit(run).alias("run"))
+             .write.insertInto(table))
     return run
 
 

@@ -12,6 +12,7 @@ from collections import Counter
 import pytest
 from pyspark.sql import functions as F
 
+from granary.operators import answers, inference
 from granary.operators.answers import ask_missing, with_answers
 from granary.operators.slices import SlicedTable
 from granary.operators.upkeep import refresh_counts
@@ -119,3 +120,15 @@ def test_events_take_the_version_of_their_time(spark, partitions):
         return next((o for k, o, a, b in history if k == key and at and a <= at and (b is None or at < b)), None)
     assert sorted((r.event, r.version and r.version.owner) for r in got.collect()) == [
         (i, owner(key, at)) for i, key, at in events]
+
+
+def test_prompts_reach_the_model_in_short_batches(spark, ns, monkeypatch):
+    seen = []
+
+    def run_model(df, *args):
+        seen.append(int(spark.conf.get("spark.sql.execution.arrow.maxRecordsPerBatch")))
+        return inference.run_model(df, *args)
+    monkeypatch.setattr(answers, "run_model", run_model)
+    rows = spark.createDataFrame([(1, "a prompt")], "id long, text string")
+    ask_missing(rows, "text", f"{ns}.short", "m", lambda: lambda prompts: prompts)
+    assert seen == [512]
