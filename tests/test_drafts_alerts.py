@@ -7,6 +7,7 @@ import random
 from decimal import Decimal
 
 from granary.operators.reports import quota_thresholds
+from granary.plans.pos import csv_table_drafts
 from granary.sources.drafts import draft_columns
 from granary.sources.loads import FileFormat
 from granary.sources.stage import unload
@@ -33,6 +34,12 @@ def test_drafted_types_fit_every_value(spark, scratch):
     assert [r.is_nullable for r in got] == [any(not v for v in c) for c in columns] + [False]
 
 
+def test_larger_exports_have_more_files_to_draft_from(spark, small_dir):
+    few, many = csv_table_drafts(spark, small_dir), csv_table_drafts(spark, small_dir, rows_per_file=500)
+    assert len(many.inputFiles()) > len(few.inputFiles())
+    assert sorted(many.collect()) == sorted(few.collect())
+
+
 def test_alerts_do_not_depend_on_batches_or_order(spark, scratch):
     rng = random.Random(5)
     schema = "resource long, ts timestamp_ntz, event_id long, credits decimal(18,3)"
