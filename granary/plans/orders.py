@@ -528,16 +528,18 @@ def truck_location_daily_reach(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per truck and day of the order-line view: distinct locations served
     and distinct loyalty members served.
 
-    Every line gives two visitors of its truck and day, its location and its
+    Every order gives two visitors of its truck and day, its location and its
     member.  Distinct visitors are found once and then counted by kind, so the
-    order lines are read and joined only once.
+    order lines are read and joined only once.  Lines are reduced to orders
+    where the join leaves them, before anything else moves.
     """
     prepare(spark)
-    lines = marts.order_lines(spark, _line_tables(spark, data_dir),
-                              columns=["truck_id", "order_ts", "location_id", "customer_id"])
-    seen = lines.select(
-        "truck_id", F.to_date("order_ts").alias("date"),
-        F.posexplode(F.array("location_id", "customer_id")).alias("kind", "visitor")).distinct()
+    tables = _line_tables(spark, data_dir)
+    orders = marts.order_lines(spark, tables, columns=["order_id", "truck_id", "order_ts", "location_id",
+                                                       "customer_id"]).distinct()
+    seen = (orders.select("truck_id", F.to_date("order_ts").alias("date"),
+                          F.posexplode(F.array("location_id", "customer_id")).alias("kind", "visitor"))
+            .repartition(*marts.line_parts(spark, tables), "truck_id", "date", "kind", "visitor").distinct())
     return seen.groupBy("truck_id", "date").agg(
         F.count(F.when(F.col("kind") == 0, F.col("visitor"))).alias("nb_locations"),
         F.count(F.when(F.col("kind") == 1, F.col("visitor"))).alias("nb_members"))
