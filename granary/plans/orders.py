@@ -558,14 +558,18 @@ FROM v GROUP BY truck_id, date
 
 def member_brand_loyalty(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per loyalty member: total spend, the spend on their favourite brand and
-    its share.  Lines are summed per member and brand before they meet the
-    member table, so a very active member costs a few rows."""
+    its share.  Lines are summed per order and brand where the join leaves
+    them, then dealt by member once for all that follows."""
     prepare(spark)
-    lines = marts.order_lines(spark, _line_tables(spark, data_dir),
-                              columns=["customer_id", "truck_brand_name", "price"])
+    tables = _line_tables(spark, data_dir)
+    lines = marts.order_lines(spark, tables, columns=["order_id", "customer_id", "truck_brand_name", "price"])
+    parts = marts.line_parts(spark, tables)
     spend = (lines.where(F.col("customer_id").isNotNull())
+             .groupBy("order_id", "customer_id", "truck_brand_name").agg(F.sum("price").alias("price"))
+             .repartition(*parts, "customer_id")
              .groupBy("customer_id", "truck_brand_name").agg(F.sum("price").alias("spend")))
-    members = catalog.read_table(spark, data_dir, "customer_loyalty").select("customer_id", "favourite_brand")
+    members = (catalog.read_table(spark, data_dir, "customer_loyalty").select("customer_id", "favourite_brand")
+               .repartition(*parts, "customer_id"))
     favourite = F.when(F.col("truck_brand_name") == F.col("favourite_brand"), F.col("spend"))
     money = "decimal(38,4)"
     totals = (members.join(spend, "customer_id", "left").groupBy("customer_id", "favourite_brand")
