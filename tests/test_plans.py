@@ -7,7 +7,7 @@ import re
 import pytest
 
 from granary.operators import joins, marts
-from granary.plans import orders, rentals
+from granary.plans import orders, pos, rentals
 
 
 def _plan(df) -> str:
@@ -54,6 +54,11 @@ def test_published_view_reads_only_what_a_query_needs(spark, small_dir):
 
 @pytest.mark.parametrize("query", [
     orders.brand_monthly_sales,
+    orders.order_total_reconcile,
+    orders.member_brand_loyalty,
+    orders.truck_daily_sales,
+    pos.pos_warehouse_job,
+    orders.truck_location_daily_reach,
 ])
 def test_larger_order_tables_are_dealt_into_more_parts(spark, small_dir, monkeypatch, query):
     monkeypatch.setattr(joins, "ROWS_PER_PART", 100)
