@@ -16,6 +16,8 @@ from operator import eq
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -73,7 +75,10 @@ def fit(good: np.ndarray, unlabelled: np.ndarray, prior: float,
     ``prior`` is the share of good rows among the unlabelled ones.
     """
     mean, scale = unlabelled.mean(axis=0), unlabelled.std(axis=0) + 1e-3
-    p, u = [np.column_stack([(x - mean) / scale, np.ones(len(x))]) for x in (good, unlabelled)]
+    p, u = [np.ones((len(x), x.shape[1] + 1)) for x in (good, unlabelled)]
+    for z, x in ((p, good), (u, unlabelled)):
+        np.subtract(x, mean, out=z[:, :-1])
+        z[:, :-1] /= scale
     w = np.zeros(p.shape[1])
     first, second = np.zeros_like(w), np.zeros_like(w)
     for step in range(1, steps + 1):
@@ -131,6 +136,11 @@ def _feature_column(text: Column) -> Column:
     return of(text)
 
 
+def _matrix(rows: pa.Table) -> np.ndarray:
+    """The features ``x`` of all rows as one matrix, without an object for each row."""
+    return np.concatenate([c.flatten().to_numpy().reshape(len(c), -1) for c in rows["x"].chunks if len(c)])
+
+
 def learn_quality(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id",
                   text_col: str = "text", label_col: str = "quality",
                   sample_rows: int = SAMPLE_ROWS) -> QualityModel | None:
@@ -154,11 +164,13 @@ def learn_quality(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id",
         F.broadcast(sample), "id")
     with short_batches(docs.sparkSession):
         rows = (picked.select("id", "good", _feature_column(F.col("text")).alias("x"))
-                .groupBy("id", "good").agg(F.min("x").alias("x")).toPandas())
-    x, good = np.array(rows["x"].tolist()), rows["good"].to_numpy(dtype=bool)
-    if not good.any():
+                .groupBy("id", "good").agg(F.min("x").alias("x")).toArrow())
+    good, unlabelled = rows.filter(pc.field("good")), rows.filter(~pc.field("good"))
+    del rows
+    if not good.num_rows:
         return None
-    return fit_with_prior(x[good], x[~good])
+    good, unlabelled = _matrix(good), _matrix(unlabelled)
+    return fit_with_prior(good, unlabelled)
 
 
 def quality_score(text: Column, model: QualityModel | None) -> Column:

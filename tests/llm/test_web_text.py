@@ -12,6 +12,7 @@ import os
 import random
 import re
 import time
+import tracemalloc
 from collections import Counter
 
 import numpy as np
@@ -252,6 +253,17 @@ def test_quality_scores(spark, docs, none):
     assert quality_model.scored_documents(none, labels).count() == 0
 
 
+def test_quality_sample_reaches_training_without_copies(spark, monkeypatch):
+    df = spark.range(20_000).selectExpr("id AS doc_id", "concat('text ', id) AS text", "1 AS quality")
+    monkeypatch.setattr(quality_model, "fit_with_prior", lambda good, unlabelled: good.nbytes + unlabelled.nbytes)
+    tracemalloc.start()
+    try:
+        size = quality_model.learn_quality(df, df)
+        assert tracemalloc.get_traced_memory()[1] < 1.5 * size
+    finally:
+        tracemalloc.stop()
+
+
 def test_repeated_ids_do_not_swell_the_quality_sample(spark, monkeypatch):
     rows = [(i, f"text {i} {k}") for i in range(60) for k in range(40 if i % 2 else 1)]
     df = spark.createDataFrame(rows, "doc_id long, text string")
