@@ -39,12 +39,14 @@ def shuffle_parts(*tables: DataFrame) -> tuple[int, ...]:
     ``ROWS_PER_PART`` rows, to be put before the keys of a ``repartition``.
 
     A fixed number of parts would make each one, and the memory of its task,
-    grow with the tables.  Where the session's own number is enough the result
-    is empty, so that Spark still chooses.
+    grow with the tables.  So would the session's own number, as Spark merges
+    parts until no more are left than there are cores.  Where even so few are
+    enough the result is empty, so that Spark still chooses.
     """
+    spark = tables[0].sparkSession
     parts = -(-sum(t.count() for t in tables) // ROWS_PER_PART)
-    usual = int(tables[0].sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    return (parts,) if parts > usual else ()
+    fewest = min(int(spark.conf.get("spark.sql.shuffle.partitions")), spark.sparkContext.defaultParallelism)
+    return (parts,) if parts > fewest else ()
 
 
 # Largest side that is broadcast on purpose.  Anything larger is left to

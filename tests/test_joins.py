@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from granary.operators.joins import broadcast_if_small, broadcastable, left_join_nullable, small_ones
+from granary.operators.joins import (broadcast_if_small, broadcastable, left_join_nullable, shuffle_parts,
+                                     small_ones)
 
 
 def test_left_join_with_null_keys_spread(spark):
@@ -24,3 +25,10 @@ def test_size_checks(spark):
     assert broadcastable(small, 10) and not broadcastable(big, 10)
     assert small_ones({"small": small, "big": big}, 10) == frozenset({"small"})
     assert broadcast_if_small(big, 10) is big
+
+
+def test_parts_are_set_as_soon_as_one_per_core_is_too_few(spark, monkeypatch):
+    monkeypatch.setattr("granary.operators.joins.ROWS_PER_PART", 100)
+    assert spark.sparkContext.defaultParallelism == 4 and spark.conf.get("spark.sql.shuffle.partitions") == "8"
+    assert shuffle_parts(spark.range(400)) == ()
+    assert shuffle_parts(spark.range(300), spark.range(300)) == (6,)
