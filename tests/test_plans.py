@@ -35,6 +35,17 @@ def test_order_lines_shuffle_once_per_side(spark, small_dir, no_auto_broadcast):
     assert "SortMergeJoin [order_id" in plan
 
 
+@pytest.mark.parametrize("view", [orders.harmonized_orders_view])
+def test_order_shuffles_carry_no_truck_texts(spark, small_dir, view):
+    lines = view(spark, small_dir)._jdf.queryExecution().optimizedPlan().toString().splitlines()
+    depth = [len(re.match(r"[\s:+-]*", line)[0]) for line in lines]
+    dealt = [i for i, line in enumerate(lines) if "RepartitionByExpression" in line]
+    assert len(dealt) == 2
+    for i in dealt:
+        end = next((j for j in range(i + 1, len(lines)) if depth[j] <= depth[i]), len(lines))
+        assert "primary_city" not in "".join(lines[i:end])
+
+
 def test_narrow_views_read_only_needed_columns(spark, small_dir):
     plan = _plan(orders.distinct_cities_from_orders(spark, small_dir))
     header_scan = [s for s in re.findall(r"ReadSchema: (struct<[^>]*>)", plan)
