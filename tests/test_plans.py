@@ -35,7 +35,7 @@ def test_order_lines_shuffle_once_per_side(spark, small_dir, no_auto_broadcast):
     assert "SortMergeJoin [order_id" in plan
 
 
-@pytest.mark.parametrize("view", [orders.harmonized_orders_view])
+@pytest.mark.parametrize("view", [orders.harmonized_orders_view, orders.analytics_orders_view])
 def test_order_shuffles_carry_no_truck_texts(spark, small_dir, view):
     lines = view(spark, small_dir)._jdf.queryExecution().optimizedPlan().toString().splitlines()
     depth = [len(re.match(r"[\s:+-]*", line)[0]) for line in lines]
