@@ -27,11 +27,12 @@ def test_order_lines_shuffle_once_per_side(spark, small_dir, no_auto_broadcast):
     plan = _plan(df)
     # Checked dimensions are broadcast even with automatic broadcasts off.
     assert plan.count("BroadcastHashJoin") == 4
-    # Lines once and orders once by order_id; orders and members once for
-    # the member join, whose key spreads orders without a member.
+    # Lines once and orders once by order_id; order ids and members once for
+    # the member join, which leaves out orders without a customer, and the
+    # members it finds once by order_id.
     shuffles = re.findall(r"Exchange hashpartitioning\(([^)]*\))", plan)
-    assert len(shuffles) == 4
-    assert any(s.startswith("coalesce(customer_id") for s in shuffles)
+    assert sorted(s.split("#")[0] for s in shuffles) == ["customer_id"] * 2 + ["order_id"] * 3
+    assert re.search(r"Exchange hashpartitioning\(customer_id.*\n.*Filter \(isnotnull\(customer_id#\d+L\) AND", plan)
     assert "SortMergeJoin [order_id" in plan
 
 
@@ -40,12 +41,20 @@ def test_order_shuffles_carry_no_truck_texts(spark, small_dir, view):
     lines = view(spark, small_dir)._jdf.queryExecution().optimizedPlan().toString().splitlines()
     depth = [len(re.match(r"[\s:+-]*", line)[0]) for line in lines]
     dealt = [i for i, line in enumerate(lines) if "RepartitionByExpression" in line]
-    assert len(dealt) == 2
+    assert len(dealt) == 3
     for i in dealt:
         end = next((j for j in range(i + 1, len(lines)) if depth[j] <= depth[i]), len(lines))
         assert "primary_city" not in "".join(lines[i:end])
 
 
+@pytest.mark.parametrize("view", [orders.harmonized_orders_view, orders.analytics_orders_view])
+def test_members_are_found_by_order_ids_alone(spark, small_dir, no_auto_broadcast, view):
+    plan = _plan(view(spark, small_dir))
+    # The joins by customer and what lies below them: no order values, only ids.
+    joins_by_customer = re.findall(r"SortMergeJoin \[(?:coalesce\()?customer_id.*?ReadSchema: struct<([^>]*)>", plan, re.S)
+    assert joins_by_customer == ["order_id:bigint,customer_id:bigint"]
+
+
 def test_narrow_views_read_only_needed_columns(spark, small_dir):
     plan = _plan(orders.distinct_cities_from_orders(spark, small_dir))
     header_scan = [s for s in re.findall(r"ReadSchema: (struct<[^>]*>)", plan)
